@@ -202,3 +202,47 @@ def overflow_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests whose 64-bit answer wraps around (n above 92)."""
     reqs = requests(spark, tables_dir).where(F.col("n") > 92)
     return reqs.select("request_id", "master_id", "n", "worker_id")
+
+
+def reference_reply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels the original master prints: within one run of a master,
+    replies are numbered by a shared counter in the order they arrive, and the
+    line shows that counter with the answer, ``Fib <counter>: <fib(n)>``.  Where
+    a reply is slower than the resend interval the counter drifts from the n
+    actually answered; ``counter_matches_n`` flags the rows where it does not.
+
+    A run starts at a request for n = 0 whose preceding request (same master)
+    was not for 0.  Run numbers come from a per-(master, day) running count plus
+    the counts of the master's earlier days, so a busy master is never one task;
+    replies are numbered within (master, run), a group bounded by the run's
+    answered requests.
+    """
+    reqs = _previous_request(requests(spark, tables_dir))
+    starts = (F.col("n") == 0) & (F.col("prev_n").isNull() | (F.col("prev_n") != 0))
+    reqs = reqs.withColumn("_start", F.coalesce(starts, F.lit(False)).cast("int")).withColumn(
+        "_day", day_of_instant("sent_at")
+    )
+    in_day = Window.partitionBy("master_id", "_day").orderBy("sent_at", "request_id")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reqs = reqs.withColumn("_starts_in_day", F.sum("_start").over(so_far))
+    per_day = reqs.groupBy("master_id", "_day").agg(F.sum("_start").alias("_day_starts"))
+    earlier_days = Window.partitionBy("master_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(
+        "master_id", "_day", F.coalesce(F.sum("_day_starts").over(earlier_days), F.lit(0)).alias("_starts_before")
+    )
+    runs = reqs.join(per_day, on=["master_id", "_day"]).withColumn(
+        "run", (F.col("_starts_before") + F.col("_starts_in_day")).cast("bigint")
+    )
+    replies = answer(runs.where(F.col("replied_at").isNotNull()))
+    by_reply = Window.partitionBy("master_id", "run").orderBy("replied_at", "request_id")
+    counted = replies.withColumn("reply_index", (F.row_number().over(by_reply) - 1).cast("int"))
+    return counted.select(
+        "request_id",
+        "master_id",
+        "run",
+        "reply_index",
+        "n",
+        "fib",
+        fibonacci_label("reply_index", "fib").alias("label"),
+        (F.col("reply_index") == F.col("n")).alias("counter_matches_n"),
+    )
