@@ -45,22 +45,29 @@ def _mulmod(x: Column, y: Column) -> Column:
 
 
 def _wrapped(n: Column) -> Column:
-    """fib(n) mod 2**64 as a signed BIGINT, for n >= 0 (fast doubling over 31 bits)."""
+    """fib(n) mod 2**64 as a signed BIGINT, for n >= 0 (fast doubling over n's bits).
+
+    Each bit takes two accumulator steps so that no sub-expression is repeated:
+    the doubling step maps (fib(k), fib(k+1)) to (fib(2k), fib(2k+1)), and the
+    bit step advances to (fib(2k+1), fib(2k+2)) when the bit is set.
+    """
     start = F.struct(_dec(0).alias("a"), _dec(1).alias("b"))
+    bits = F.length(F.bin(n))
 
-    def step(acc: Column, bit: Column) -> Column:
+    def step(acc: Column, i: Column) -> Column:
         a, b = acc["a"], acc["b"]
         # fib(2k) = fib(k) * (2 fib(k+1) - fib(k)); fib(2k+1) = fib(k)^2 + fib(k+1)^2
         two_b_minus_a = F.pmod((b * _dec(2)).cast(_DEC) - a + _dec(_TWO64), _dec(_TWO64)).cast(_DEC)
-        even = _mulmod(a, two_b_minus_a)
-        odd = F.pmod(_mulmod(a, a) + _mulmod(b, b), _dec(_TWO64)).cast(_DEC)
-        is_set = F.call_function("shiftright", n, bit).bitwiseAND(F.lit(1)) == 1
-        return F.struct(
-            F.when(is_set, odd).otherwise(even).alias("a"),
-            F.when(is_set, F.pmod(even + odd, _dec(_TWO64)).cast(_DEC)).otherwise(odd).alias("b"),
+        doubled = F.struct(
+            _mulmod(a, two_b_minus_a).alias("a"),
+            F.pmod(_mulmod(a, a) + _mulmod(b, b), _dec(_TWO64)).cast(_DEC).alias("b"),
         )
+        bit = bits - 1 - F.floor(i / 2).cast("int")
+        is_set = F.call_function("shiftright", n, bit).bitwiseAND(F.lit(1)) == 1
+        advanced = F.struct(b.alias("a"), F.pmod(a + b, _dec(_TWO64)).cast(_DEC).alias("b"))
+        return F.when(F.pmod(i, F.lit(2)) == 0, doubled).when(is_set, advanced).otherwise(acc)
 
-    unsigned = F.aggregate(F.sequence(F.lit(30), F.lit(0), F.lit(-1)), start, step)["a"]
+    unsigned = F.aggregate(F.sequence(F.lit(0), bits * 2 - 1), start, step)["a"]
     signed = F.when(unsigned >= _dec(2**63), unsigned - _dec(_TWO64)).otherwise(unsigned)
     return signed.cast("bigint")
 

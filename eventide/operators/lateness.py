@@ -9,8 +9,8 @@ together).  With no earlier event it is on time.
 one task.  It is computed as a parallel prefix scan instead:
 
 1. Arrival time is cut into slices of equal width, sized from the row count so
-   a slice holds about ``rows_per_slice`` rows and there are never more than
-   ``max_slices`` of them.
+   a slice holds about ``rows_per_slice`` rows (and there are at least a few
+   per core), and there are never more than ``max_slices`` of them.
 2. Each slice's greatest event time is a grouped aggregate; the running
    maximum over the (bounded) slice table gives, for every slice, the maximum
    of all earlier slices.  That table is broadcast back -- its size is bounded
@@ -41,6 +41,7 @@ def with_prior_max(
     out_col: str = "prior_max_ms",
     rows_per_slice: int = 2_000_000,
     max_slices: int = 1_000_000,
+    min_slices: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: greatest ``time_col`` among rows arriving strictly earlier.
 
@@ -56,7 +57,9 @@ def with_prior_max(
     seed = F.lit(seed_ms).cast("bigint")
     if not stats or not stats["n"]:
         return events.withColumn(out_col, seed)
-    slices = min(max_slices, stats["n"] // rows_per_slice + 1)
+    if min_slices is None:
+        min_slices = 4 * events.sparkSession.sparkContext.defaultParallelism
+    slices = min(max_slices, max(min_slices, stats["n"] // rows_per_slice + 1))
     width = max(1, (stats["hi"] - stats["lo"]) // slices + 1)
     sliced = events.withColumn("_slice", floor_div(F.unix_micros(arrival_ts) - F.lit(stats["lo"]), width))
 

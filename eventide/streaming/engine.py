@@ -27,10 +27,10 @@ open (``output/<b>.flush``) and marks it emitted in a new state version.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,7 @@ class ArrivalOrderStream:
     lag_ms: int = 1000
     per_row_watermark: bool = True
     time_col: str = "event_ms"
+    _known: list | None = field(default=None, init=False, repr=False)
 
     # ---- layout -------------------------------------------------------
     @property
@@ -85,6 +86,12 @@ class ArrivalOrderStream:
 
     # ---- bookkeeping --------------------------------------------------
     def commits(self) -> list:
+        """Commit records, oldest first (read once, then kept in step with writes)."""
+        if self._known is None:
+            self._known = self._read_commits()
+        return list(self._known)
+
+    def _read_commits(self) -> list:
         try:
             rows = (
                 self.spark.read.schema(COMMIT)
@@ -114,7 +121,10 @@ class ArrivalOrderStream:
     def _commit(self, version: str, batch_id: int, max_ms, flushed: bool, counts: dict) -> None:
         row = (version, batch_id, max_ms, flushed, counts.get("input_rows"), counts.get("events"),
                counts.get("late_events"), counts.get("emitted_rows"))
-        self._write(self.spark.createDataFrame([row], COMMIT).coalesce(1), "commits", version)
+        record = self.spark.createDataFrame([row], COMMIT)
+        self._write(record.coalesce(1), "commits", version)
+        known = [c for c in self.commits() if c["version"] != version]
+        self._known = sorted(known + record.collect(), key=lambda r: r["version"])
 
     # ---- micro-batch --------------------------------------------------
     def events_of(self, batch: DataFrame) -> DataFrame:
@@ -125,6 +135,8 @@ class ArrivalOrderStream:
         version = f"{batch_id:010d}"
         previous = self._previous(version)
         seed = previous["max_event_ms"] if previous else None
+        seen = Observation(f"input_{batch_id}")
+        batch = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
         events = self.events_of(batch).select(*self.event_schema.fieldNames())
         if self.per_row_watermark:
             marked = mark_late(events, self.lag_ms, self.time_col, seed_ms=seed)
@@ -146,18 +158,17 @@ class ArrivalOrderStream:
             self._write(late, "late", version)
             ontime = marked.where(~F.col("is_late")).drop("is_late", "watermark_ms")
             emitted, state = self.step.advance(self._state(previous), ontime, watermark, flushing=False)
-            emitted = emitted.persist(StorageLevel.MEMORY_AND_DISK)
-            self._write(emitted, "output", version, self.step.output_format)
+            written = Observation(f"output_{batch_id}")
+            self._write(emitted.observe(written, F.count(F.lit(1)).alias("rows")), "output", version, self.step.output_format)
             self._write(state, "state", version)
-            counts = {
-                "input_rows": batch.count(),
-                "events": stats["events"],
-                "late_events": stats["late"],
-                "emitted_rows": emitted.count(),
-            }
-            emitted.unpersist()
         finally:
             marked.unpersist()
+        counts = {
+            "input_rows": seen.get.get("rows", 0),
+            "events": stats["events"],
+            "late_events": stats["late"],
+            "emitted_rows": written.get.get("rows", 0),
+        }
         self._commit(version, batch_id, max_ms, False, counts)
 
     def flush(self) -> None:
@@ -169,11 +180,10 @@ class ArrivalOrderStream:
         version = f"{last['version']}.flush"
         empty = self.spark.createDataFrame([], self.event_schema)
         emitted, state = self.step.advance(self._state(last), empty, None, flushing=True)
-        emitted = emitted.persist(StorageLevel.MEMORY_AND_DISK)
-        self._write(emitted, "output", version, self.step.output_format)
+        written = Observation(f"flush_{last['batch_id']}")
+        self._write(emitted.observe(written, F.count(F.lit(1)).alias("rows")), "output", version, self.step.output_format)
         self._write(state, "state", version)
-        counts = {"input_rows": 0, "events": 0, "late_events": 0, "emitted_rows": emitted.count()}
-        emitted.unpersist()
+        counts = {"input_rows": 0, "events": 0, "late_events": 0, "emitted_rows": written.get.get("rows", 0)}
         self._commit(version, last["batch_id"], last["max_event_ms"], True, counts)
 
     # ---- running ------------------------------------------------------
