@@ -4,9 +4,10 @@ Without a transactional table format the merge is expressed with plain
 DataFrame operations over immutable snapshots: each applied input slice
 produces one new snapshot folder ``v=<slice>`` computed from the previous
 snapshot and the slice (a union followed by a re-aggregation by the merge
-key, i.e. MERGE with mergeable aggregates).  A snapshot that already exists
-is never rewritten, so re-running a slice leaves the table unchanged, and a
-reader always sees a complete snapshot.  Nothing is deleted.
+key, i.e. MERGE with mergeable aggregates), then a one-row entry in the
+table's ``_log`` that commits it.  Applied slices are skipped, so re-running a
+slice leaves the table unchanged, and a reader always sees a complete
+snapshot.  Nothing is deleted.
 
 At very large scale each snapshot rewrites the whole table; a table format
 with MERGE (Delta Lake, Iceberg) would rewrite only the touched files.
@@ -18,6 +19,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.columns import day_of_instant, epoch_ms_to_timestamp, utc_day_of_ms
 from eventide.operators.filters import window_events
@@ -56,15 +58,25 @@ FROM op_events WHERE operation > 0 AND event_ms IS NOT NULL GROUP BY 1, 2
 """
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+SNAPSHOT_LOG = T.StructType(
+    [T.StructField("label", T.StringType()), T.StructField("high_water", T.TimestampType())]
+)
+
+
+def snapshot_log(spark: SparkSession, table_dir: str) -> list:
+    """Applied slices of a table, oldest first (one small row per snapshot)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
+        rows = (
+            spark.read.schema(SNAPSHOT_LOG)
+            .option("recursiveFileLookup", "true")
+            .parquet(f"{table_dir}/_log")
+            .collect()
+        )
     except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return False
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
         raise
+    return sorted(rows, key=lambda r: r["label"])
 
 
 def arrival_days(df: DataFrame, arrival_col: str = "received_at") -> list[str]:
@@ -79,22 +91,29 @@ def merge_slices(
     slices: Sequence[tuple[str, DataFrame]],
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     partition_by: Sequence[str] = (),
-) -> str:
-    """Apply input slices in order, writing snapshot ``v=<label>`` per slice.
+    high_water=None,
+) -> str | None:
+    """Apply input slices in label order, writing snapshot ``v=<label>`` per
+    slice and then its log row (the commit).  Slices already in the log are
+    skipped, so re-running leaves the table unchanged.
 
     ``merge(previous_snapshot_or_None, slice_df)`` returns the new snapshot.
-    Returns the path of the last snapshot.
+    Returns the path of the latest snapshot (None if there is none).
     """
-    current: str | None = None
-    for label, part in slices:
-        target = f"{table_dir}/v={label}"
-        if not _exists(spark, target):
-            previous = spark.read.parquet(current) if current else None
-            write_table(merge(previous, part), target, partition_by=partition_by)
-        current = target
-    if current is None:
-        raise ValueError("no input slices")
-    return current
+    log = snapshot_log(spark, table_dir)
+    done = {r["label"] for r in log}
+    current = log[-1]["label"] if log else None
+    for label, part in sorted(slices, key=lambda s: s[0]):
+        if label in done:
+            continue
+        if current is not None and label < current:
+            raise ValueError(f"slice {label} is older than the table's latest snapshot {current}")
+        previous = spark.read.parquet(f"{table_dir}/v={current}") if current else None
+        write_table(merge(previous, part), f"{table_dir}/v={label}", partition_by=partition_by)
+        entry = spark.createDataFrame([(label, high_water)], SNAPSHOT_LOG).coalesce(1)
+        write_table(entry, f"{table_dir}/_log/{label}")
+        current = label
+    return f"{table_dir}/v={current}" if current else None
 
 
 def _operations_partials(rows: DataFrame) -> DataFrame:
@@ -139,21 +158,36 @@ def ingest_operations(
     """Clean operations table from op_events, one row per event, partitioned
     by event day; rows with a null operation or event time go to quarantine.
 
-    Input is merged slice by slice (UTC arrival day), so new landings merge by
-    event_id and a re-run over the same input leaves the same table.
+    Each run takes the rows that landed after the table's arrival high-water
+    mark (``received_at`` is stamped by the landing system), quarantines the
+    incomplete ones and merges the rest by event_id into a new snapshot.  A
+    re-run over the same input finds nothing new and leaves the table as it is.
     """
     out = output_dir or run_folder(spark, "ingest_operations")
+    table = f"{out}/operations"
+    log = snapshot_log(spark, table)
     ops = spark.read.schema(OP_EVENTS).parquet(f"{tables_dir.rstrip('/')}/op_events.parquet")
-    quarantine = f"{out}/quarantine"
-    if not _exists(spark, quarantine):
-        write_table(quarantine_rows(ops), quarantine)
+    if log:
+        ops = ops.where(F.col("received_at") > F.lit(log[-1]["high_water"]))
+    high_water = ops.agg(F.max("received_at").alias("hw")).first()["hw"]
+    if high_water is None:
+        if not log:
+            raise ValueError("op_events holds no rows to ingest")
+        return spark.read.parquet(f"{table}/v={log[-1]['label']}").select(*OPERATIONS_COLUMNS)
+    label = high_water.strftime("%Y%m%dT%H%M%S%f")
+    write_table(quarantine_rows(ops), f"{out}/quarantine/{label}")
     clean = ops.where(F.col("operation").isNotNull() & F.col("event_ms").isNotNull())
-    day = day_of_instant("received_at")
-    slices = [(d, clean.where(day == F.lit(d).cast("date"))) for d in arrival_days(clean)]
-    last = merge_slices(spark, f"{out}/operations", slices, merge_operations, partition_by=("event_day",))
+    last = merge_slices(
+        spark, table, [(label, clean)], merge_operations, partition_by=("event_day",), high_water=high_water
+    )
     return spark.read.parquet(last).select(*OPERATIONS_COLUMNS)
 
 
+def operations_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All rows :func:`ingest_operations` has quarantined under ``output_dir``."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{output_dir}/quarantine")
+
+
 def tumbling_summary_upsert(
     spark: SparkSession,
     tables_dir: str,
@@ -175,4 +209,7 @@ def tumbling_summary_upsert(
 
     slices = [(d, events.where(day == F.lit(d).cast("date"))) for d in arrival_days(events)]
     last = merge_slices(spark, f"{out}/summary", slices, merge)
+    if last is None:
+        return spark.createDataFrame([], "source_id bigint, window_start bigint, sumOfOperations bigint, "
+                                     "beginningTimestamp bigint, endTimestamp bigint")
     return spark.read.parquet(last)
