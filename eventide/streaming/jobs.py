@@ -17,6 +17,7 @@ from eventide.schemas import OP_EVENTS
 from eventide.session import run_folder
 from eventide.sources.tables import stream_table
 from eventide.streaming.engine import ArrivalOrderStream
+from eventide.streaming.native import stock_trailing_summaries
 from eventide.streaming.steps import FixedWindowStep, TrailingStep
 
 EVENT_COLUMNS = ["event_id", "attempt", "source_id", "operation", "event_ms", "received_at"]
@@ -99,12 +100,25 @@ def late_events_stream(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def micro_batch_alerts_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The flagship judged by a batch-wise watermark, as a stock deployment
-    runs it: an event is late only against the maximum event time of
-    *earlier micro-batches* minus the lag, never against rows of its own batch."""
-    step = TrailingStep(5000, threshold=10, output_format="json")
-    stream = _run(spark, tables_dir, "micro_batch_alerts_stream", step, root, per_row_watermark=False)
-    return stream.output()
+    """The flagship as a stock Structured Streaming deployment runs it: Spark's
+    own watermark (moved once per micro-batch) decides lateness and releases
+    windows, and alerts are appended as JSON Lines by Spark's exactly-once file
+    sink.  Windows still open when the input pauses stay open until later
+    input moves the watermark (no flush)."""
+    root = root or run_folder(spark, "micro_batch_alerts_stream")
+    alerts = stock_trailing_summaries(stream_table(spark, tables_dir, "op_events"), 5000, 1000, threshold=10)
+    query = (
+        alerts.writeStream.format("json")
+        .outputMode("append")
+        .option("path", f"{root}/output")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return spark.read.schema(alerts.schema).json(f"{root}/output")
 
 
 # DuckDB statements of the final stream outputs over the op_events table:
