@@ -213,9 +213,8 @@ def reference_reply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A run starts at a request for n = 0 whose preceding request (same master)
     was not for 0.  Run numbers come from a per-(master, day) running count plus
-    the counts of the master's earlier days, so a busy master is never one task;
-    replies are numbered within (master, run), a group bounded by the run's
-    answered requests.
+    the counts of the master's earlier days, and replies are numbered the same
+    way per reply day, so a busy master or a long run is never one task.
     """
     reqs = _previous_request(requests(spark, tables_dir))
     starts = (F.col("n") == 0) & (F.col("prev_n").isNull() | (F.col("prev_n") != 0))
@@ -233,9 +232,26 @@ def reference_reply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = reqs.join(per_day, on=["master_id", "_day"]).withColumn(
         "run", (F.col("_starts_before") + F.col("_starts_in_day")).cast("bigint")
     )
-    replies = answer(runs.where(F.col("replied_at").isNotNull()))
-    by_reply = Window.partitionBy("master_id", "run").orderBy("replied_at", "request_id")
-    counted = replies.withColumn("reply_index", (F.row_number().over(by_reply) - 1).cast("int"))
+    replies = answer(runs.where(F.col("replied_at").isNotNull())).withColumn(
+        "_reply_day", day_of_instant("replied_at")
+    )
+    # Reply counter: replies before this one in the same (master, run), split
+    # by reply day so a long run is never one task.
+    in_reply_day = Window.partitionBy("master_id", "run", "_reply_day").orderBy("replied_at", "request_id")
+    replies = replies.withColumn("_nth_in_day", F.row_number().over(in_reply_day))
+    per_reply_day = replies.groupBy("master_id", "run", "_reply_day").agg(F.count(F.lit(1)).alias("_day_replies"))
+    earlier_reply_days = (
+        Window.partitionBy("master_id", "run").orderBy("_reply_day").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    per_reply_day = per_reply_day.select(
+        "master_id",
+        "run",
+        "_reply_day",
+        F.coalesce(F.sum("_day_replies").over(earlier_reply_days), F.lit(0)).alias("_replies_before"),
+    )
+    counted = replies.join(per_reply_day, on=["master_id", "run", "_reply_day"]).withColumn(
+        "reply_index", (F.col("_replies_before") + F.col("_nth_in_day") - 1).cast("int")
+    )
     return counted.select(
         "request_id",
         "master_id",

@@ -111,3 +111,32 @@ def test_fibonacci_plan_has_no_python(spark):
     df = spark.range(10).selectExpr("cast(id as int) as n").select(fibonacci("n"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_reply_labels_follow_the_shared_counter(spark, workdir):
+    # A made-up request log of one master: the first send of n = 2 is answered
+    # late, after its resend was answered, so both replies advance the shared
+    # counter and the labels drift ahead of n; n = 5 is never answered and does
+    # not advance it; a second run starts at n = 0 the next day.
+    day = 86_400_000
+    sends = [(0, 0, 10), (1, 1000, 1010), (2, 2000, 3050), (2, 3000, 3010), (3, 4000, 4010),
+             (5, 5000, None), (0, day, day + 10), (1, day + 1000, day + 1010)]
+    rows = [
+        {"request_id": i, "master_id": "m", "n": n, "sent_at": ts(T0 + s),
+         "worker_id": "w", "replied_at": ts(T0 + r) if r is not None else None}
+        for i, (n, s, r) in enumerate(sends)
+    ]
+    rows.append(dict(rows[1]))  # a repeated log row
+    from eventide.plans.fibonacci import reference_reply_labels
+
+    folder = write_table(workdir, "fib_requests", rows)
+    got = {r.request_id: (r.run, r.reply_index, r.label) for r in reference_reply_labels(spark, folder).collect()}
+    assert got == {
+        0: (1, 0, "Fib 0: 0"),
+        1: (1, 1, "Fib 1: 1"),
+        3: (1, 2, "Fib 2: 1"),
+        2: (1, 3, "Fib 3: 1"),
+        4: (1, 4, "Fib 4: 2"),
+        6: (2, 0, "Fib 0: 0"),
+        7: (2, 1, "Fib 1: 1"),
+    }
