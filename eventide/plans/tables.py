@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,20 +197,32 @@ def tumbling_summary_upsert(
 ) -> DataFrame:
     """Per-source one-minute summaries kept current as daily arrival slices
     land: each slice's window partials are merged into the previous snapshot
-    by (source_id, window_start)."""
+    by (source_id, window_start).
+
+    The partials of every slice come from one pass (grouped by arrival day as
+    well); each slice then merges only its own small partial table.
+    """
     out = output_dir or run_folder(spark, "tumbling_summary_upsert")
-    events = window_events(read_table(spark, tables_dir, "op_events"))
-    day = day_of_instant("received_at")
+    events = window_events(read_table(spark, tables_dir, "op_events")).withColumn(
+        "_arrival_day", day_of_instant("received_at")
+    )
+    partials = window_partials(events, length_ms, by=("_arrival_day", "source_id")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    columns = ["source_id", "window_start", "sumOfOperations", "beginningTimestamp", "endTimestamp"]
 
     def merge(previous: DataFrame | None, part: DataFrame) -> DataFrame:
-        partial = window_partials(part, length_ms, by=("source_id",))
+        part = part.select(*columns)
         if previous is not None:
-            partial = merge_partials(partial.unionByName(previous), by=("source_id",))
-        return partial.select("source_id", "window_start", "sumOfOperations", "beginningTimestamp", "endTimestamp")
+            part = merge_partials(part.unionByName(previous.select(*columns)), by=("source_id",))
+        return part.select(*columns)
 
-    slices = [(d, events.where(day == F.lit(d).cast("date"))) for d in arrival_days(events)]
-    last = merge_slices(spark, f"{out}/summary", slices, merge)
+    try:
+        days = [r["_arrival_day"].isoformat() for r in partials.select("_arrival_day").distinct().orderBy("_arrival_day").collect()]
+        slices = [(d, partials.where(F.col("_arrival_day") == F.lit(d).cast("date"))) for d in days]
+        last = merge_slices(spark, f"{out}/summary", slices, merge)
+    finally:
+        partials.unpersist()
     if last is None:
-        return spark.createDataFrame([], "source_id bigint, window_start bigint, sumOfOperations bigint, "
-                                     "beginningTimestamp bigint, endTimestamp bigint")
+        return spark.createDataFrame([], ", ".join(f"{c} bigint" for c in columns))
     return spark.read.parquet(last)
