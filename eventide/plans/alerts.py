@@ -272,7 +272,7 @@ def rolling_sum_alerts_backfill_day(
     out = output_dir or run_folder(spark, "rolling_sum_alerts_backfill_day")
     writer = rows.write.partitionBy("alert_day").option("partitionOverwriteMode", "dynamic")
     writer = writer.mode("overwrite" if replace else "append")
-    if not replace:
+    if not replace and output_dir is not None:
         existing = _partition_exists(spark, out, day)
         if existing:
             raise FileExistsError(f"alerts for {day} already exist in {out}; pass replace=True")

@@ -93,6 +93,7 @@ def merge_slices(
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     partition_by: Sequence[str] = (),
     high_water=None,
+    fresh: bool = False,
 ) -> str | None:
     """Apply input slices in label order, writing snapshot ``v=<label>`` per
     slice and then its log row (the commit).  Slices already in the log are
@@ -101,7 +102,7 @@ def merge_slices(
     ``merge(previous_snapshot_or_None, slice_df)`` returns the new snapshot.
     Returns the path of the latest snapshot (None if there is none).
     """
-    log = snapshot_log(spark, table_dir)
+    log = [] if fresh else snapshot_log(spark, table_dir)
     done = {r["label"] for r in log}
     current = log[-1]["label"] if log else None
     for label, part in sorted(slices, key=lambda s: s[0]):
@@ -166,7 +167,7 @@ def ingest_operations(
     """
     out = output_dir or run_folder(spark, "ingest_operations")
     table = f"{out}/operations"
-    log = snapshot_log(spark, table)
+    log = [] if output_dir is None else snapshot_log(spark, table)
     ops = spark.read.schema(OP_EVENTS).parquet(f"{tables_dir.rstrip('/')}/op_events.parquet")
     if log:
         ops = ops.where(F.col("received_at") > F.lit(log[-1]["high_water"]))
@@ -179,7 +180,8 @@ def ingest_operations(
     write_table(quarantine_rows(ops), f"{out}/quarantine/{label}")
     clean = ops.where(F.col("operation").isNotNull() & F.col("event_ms").isNotNull())
     last = merge_slices(
-        spark, table, [(label, clean)], merge_operations, partition_by=("event_day",), high_water=high_water
+        spark, table, [(label, clean)], merge_operations, partition_by=("event_day",), high_water=high_water,
+        fresh=not log,
     )
     return spark.read.parquet(last).select(*OPERATIONS_COLUMNS)
 
@@ -220,7 +222,7 @@ def tumbling_summary_upsert(
     try:
         days = [r["_arrival_day"].isoformat() for r in partials.select("_arrival_day").distinct().orderBy("_arrival_day").collect()]
         slices = [(d, partials.where(F.col("_arrival_day") == F.lit(d).cast("date"))) for d in days]
-        last = merge_slices(spark, f"{out}/summary", slices, merge)
+        last = merge_slices(spark, f"{out}/summary", slices, merge, fresh=output_dir is None)
     finally:
         partials.unpersist()
     if last is None:

@@ -74,6 +74,7 @@ class ArrivalOrderStream:
     lag_ms: int = 1000
     per_row_watermark: bool = True
     time_col: str = "event_ms"
+    fresh: bool = False  # the root was just created: nothing to resume from
     _known: list | None = field(default=None, init=False, repr=False)
 
     # ---- layout -------------------------------------------------------
@@ -88,7 +89,7 @@ class ArrivalOrderStream:
     def commits(self) -> list:
         """Commit records, oldest first (read once, then kept in step with writes)."""
         if self._known is None:
-            self._known = self._read_commits()
+            self._known = [] if self.fresh else self._read_commits()
         return list(self._known)
 
     def _read_commits(self) -> list:

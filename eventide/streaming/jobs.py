@@ -33,8 +33,9 @@ def event_stream(
     step,
     lag_ms: int = 1000,
     per_row_watermark: bool = True,
+    fresh: bool = False,
 ) -> ArrivalOrderStream:
-    return ArrivalOrderStream(spark, root, step, EVENT_SCHEMA, lag_ms, per_row_watermark)
+    return ArrivalOrderStream(spark, root, step, EVENT_SCHEMA, lag_ms, per_row_watermark, fresh=fresh)
 
 
 def _run(
@@ -46,7 +47,9 @@ def _run(
     per_row_watermark: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> ArrivalOrderStream:
-    stream = event_stream(spark, root or run_folder(spark, job), step, per_row_watermark=per_row_watermark)
+    stream = event_stream(
+        spark, root or run_folder(spark, job), step, per_row_watermark=per_row_watermark, fresh=root is None
+    )
     stream.run(stream_table(spark, tables_dir, "op_events", max_files_per_trigger))
     return stream
 
