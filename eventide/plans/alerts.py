@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.columns import MS_PER_DAY, floor_to, utc_day_of_ms
+from eventide.functions.columns import MS_PER_DAY, floor_div, floor_to, utc_day_of_ms
 from eventide.functions.summary_json import summary_json
-from eventide.operators.filters import window_events
+from eventide.operators.filters import project, window_events
 from eventide.operators.trailing import (
     millisecond_totals,
     repeat_by_count,
@@ -23,7 +23,7 @@ from eventide.operators.trailing import (
     trailing_summary,
     trailing_totals,
 )
-from eventide.schemas import SUMMARY, SUMMARY_BY_SOURCE, SUMMARY_COLUMNS
+from eventide.schemas import OPERATION_TUPLE, SUMMARY, SUMMARY_BY_SOURCE, SUMMARY_COLUMNS
 from eventide.session import run_folder
 from eventide.sinks.files import read_json_lines, write_json_lines
 from eventide.sources.tables import read_table
@@ -322,3 +322,37 @@ def stage_counts(
     counts = {**read_obs.get, **window_obs.get}
     schema = T.StructType([T.StructField("stage", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame([(s, int(counts[s])) for s in STAGES], schema)
+
+
+# DuckDB statement of the flagship over the shared events table.
+EVENTS_ROLLING_SUM_ALERTS_SQL = """
+WITH ops AS (SELECT CAST(floor(value) AS INTEGER) AS operation, epoch_us(ts) // 1000 AS t FROM events),
+w AS (SELECT CAST(sum(operation) OVER win AS BIGINT) AS sumOfOperations, min(t) OVER win AS beginningTimestamp,
+             max(t) OVER win AS endTimestamp
+      FROM ops WHERE operation > 0 WINDOW win AS (ORDER BY t RANGE BETWEEN 4999 PRECEDING AND CURRENT ROW))
+SELECT * FROM w WHERE sumOfOperations > 10
+"""
+
+EVENT_LOG = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
+
+
+def events_rolling_sum_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship over a generic event log (``events``: ts, value): tuples
+    are projected from it -- operation = floor(value), timestamp = ts in epoch
+    milliseconds (``ts`` is a UTC wall-clock time, whatever the session zone) --
+    then filtered, windowed and thresholded like operation tuples."""
+    log = spark.read.schema(EVENT_LOG).parquet(f"{tables_dir.rstrip('/')}/events.parquet")
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    mapped = log.select(
+        F.floor("value").alias("value_floor"),
+        floor_div(F.timestamp_diff("MICROSECOND", epoch, F.col("ts")), 1000).alias("ts_ms"),
+    )
+    tuples = project(mapped, OPERATION_TUPLE, {"operation": "value_floor", "timestamp": "ts_ms"})
+    positive = tuples.where((F.col("operation") > 0) & F.col("timestamp").isNotNull())
+    return trailing_event_summaries(positive, WINDOW_MS, time_col="timestamp", value_col="operation", threshold=THRESHOLD)

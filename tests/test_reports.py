@@ -30,6 +30,7 @@ CASES = {
     "resent_requests": (fibonacci.resent_requests, fibonacci.RESENT_REQUESTS_SQL),
     "reply_latency_by_worker": (fibonacci.reply_latency_by_worker, fibonacci.REPLY_LATENCY_BY_WORKER_SQL),
     "random_int_preview": (feeds.random_int_preview, feeds.RANDOM_INT_PREVIEW_SQL),
+    "events_rolling_sum_alerts": (alerts.events_rolling_sum_alerts, alerts.EVENTS_ROLLING_SUM_ALERTS_SQL),
 }
 
 
@@ -48,7 +49,7 @@ def _norm(v):
 def _duck(folder: str, sql: str) -> Counter:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("op_events", "int_events", "raw_tuples", "fib_requests"):
+    for t in ("op_events", "int_events", "raw_tuples", "fib_requests", "events"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return Counter(tuple(map(_norm, r)) for r in con.sql(sql).fetchall())
 
