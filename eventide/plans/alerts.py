@@ -329,7 +329,8 @@ EVENTS_ROLLING_SUM_ALERTS_SQL = """
 WITH ops AS (SELECT CAST(floor(value) AS INTEGER) AS operation, epoch_us(ts) // 1000 AS t FROM events),
 w AS (SELECT CAST(sum(operation) OVER win AS BIGINT) AS sumOfOperations, min(t) OVER win AS beginningTimestamp,
              max(t) OVER win AS endTimestamp
-      FROM ops WHERE operation > 0 WINDOW win AS (ORDER BY t RANGE BETWEEN 4999 PRECEDING AND CURRENT ROW))
+      FROM ops WHERE operation > 0 AND t IS NOT NULL
+      WINDOW win AS (ORDER BY t RANGE BETWEEN 4999 PRECEDING AND CURRENT ROW))
 SELECT * FROM w WHERE sumOfOperations > 10
 """
 
