@@ -8,14 +8,17 @@ together).  With no earlier event it is on time.
 ``M`` is a running maximum over the whole arrival order, which naively runs in
 one task.  It is computed as a parallel prefix scan instead:
 
-1. Arrival time is cut into slices of equal width, sized from the row count so
-   a slice holds about ``rows_per_slice`` rows (and there are at least a few
-   per core), and there are never more than ``max_slices`` of them.
-2. Each slice's greatest event time is a grouped aggregate; the running
-   maximum over the (bounded) slice table gives, for every slice, the maximum
-   of all earlier slices.  That table is broadcast back -- its size is bounded
-   by ``max_slices`` rows of two longs.
-3. Inside a slice a window ordered by arrival gives the maximum of earlier
+1. Identical rows are collapsed to one row with a copy count (a grouped
+   aggregate, combined map-side), so a burst of repeated landings never
+   reaches one task as raw rows; copies are expanded again at the end.
+2. Arrival time is cut into fine slices of equal width (at most
+   ``max_slices`` of them).  A histogram of the fine slices -- rows and
+   greatest event time per slice, a table bounded by ``max_slices`` rows -- is
+   scanned in order: its running maximum gives every fine slice the maximum of
+   all earlier slices, and its running row count groups consecutive fine
+   slices into window partitions of about ``rows_per_slice`` rows, so a burst
+   of arrivals is spread over several partitions.  The table is broadcast back.
+3. Inside a partition a window ordered by arrival gives the maximum of earlier
    rows; a second window over the arrival key (same partitioning and order, no
    new shuffle or sort) removes rows that arrived together with the current one.
 """
@@ -59,27 +62,39 @@ def with_prior_max(
         return events.withColumn(out_col, seed)
     if min_slices is None:
         min_slices = 4 * events.sparkSession.sparkContext.defaultParallelism
-    slices = min(max_slices, max(min_slices, stats["n"] // rows_per_slice + 1))
-    width = max(1, (stats["hi"] - stats["lo"]) // slices + 1)
-    sliced = events.withColumn("_slice", floor_div(F.unix_micros(arrival_ts) - F.lit(stats["lo"]), width))
+    n = stats["n"]
+    per_part = max(1, min(rows_per_slice, n // min_slices + 1))
+    fine = min(max_slices, max(min_slices, n // max(1, per_part // 16) + 1))
+    width = max(1, (stats["hi"] - stats["lo"]) // fine + 1)
 
-    per_slice = sliced.groupBy("_slice").agg(F.max(time_col).alias("_slice_max"))
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_slice.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_before"))
-    sliced = sliced.join(F.broadcast(prefix), on="_slice", how="inner")
+    cols = events.columns
+    distinct = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    sliced = distinct.withColumn("_fine", floor_div(F.unix_micros(arrival_ts) - F.lit(stats["lo"]), width))
+
+    hist = sliced.groupBy("_fine").agg(F.count(F.lit(1)).alias("_rows"), F.max(time_col).alias("_fine_max"))
+    earlier = Window.orderBy("_fine").rowsBetween(Window.unboundedPreceding, -1)
+    plan = hist.select(
+        "_fine",
+        F.max("_fine_max").over(earlier).alias("_before"),
+        F.call_function(
+            "div", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)), F.lit(per_part)
+        ).alias("_part"),
+    )
+    sliced = sliced.join(F.broadcast(plan), on="_fine", how="inner")
 
-    in_slice = Window.partitionBy("_slice").orderBy(*arrival)
-    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    in_part = Window.partitionBy("_part").orderBy(*arrival)
+    earlier_rows = in_part.rowsBetween(Window.unboundedPreceding, -1)
     stepped = sliced.withColumn(
         "_rows_before", F.coalesce(F.max(time_col).over(earlier_rows), F.lit(_LONG_MIN))
     )
-    together = Window.partitionBy("_slice", *arrival)
+    together = Window.partitionBy("_part", *arrival)
     strict = F.min("_rows_before").over(together)
     out = stepped.withColumn(
         out_col,
         F.greatest(F.col("_before"), F.when(strict != _LONG_MIN, strict), seed),
     )
-    return out.drop("_slice", "_before", "_rows_before")
+    expanded = out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return expanded.select(*cols, out_col)
 
 
 def mark_late(

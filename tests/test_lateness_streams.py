@@ -129,3 +129,28 @@ def test_tumbling_stream_writes_each_window_once(spark, workdir):
     stream.run(stream_table(spark, landing, "op_events", 1))
     got = Counter((r.window_start - T0, r.sumOfOperations, r.beginningTimestamp - T0, r.endTimestamp - T0) for r in stream.output().collect())
     assert got == Counter([(0, 1, 1000, 1000), (10000, 102, 12000, 13000), (100000, 1, 100000, 100000)])
+
+
+@pytest.mark.parametrize("rows_per_slice", [3, 40, 2_000_000])
+def test_prior_max_matches_brute_force(spark, rows_per_slice):
+    import random
+
+    from eventide.operators.lateness import with_prior_max
+
+    rng = random.Random(rows_per_slice)
+    rows = []
+    for i in range(300):
+        arrive = T0 + rng.randrange(0, 50) * 7  # many rows share an arrival instant
+        rows.append((rng.randrange(0, 40), 1, 7, 5, T0 + rng.randrange(-20_000, 20_000), ts(arrive)))
+    rows += rows[:30]  # identical copies
+    df = spark.createDataFrame(rows, EVENT_SCHEMA)
+    scanned = with_prior_max(df, rows_per_slice=rows_per_slice, min_slices=2)
+    got = Counter(
+        (r.event_id, r.event_ms, r.arrived, r.prior_max_ms)
+        for r in scanned.selectExpr("event_id", "event_ms", "unix_micros(received_at) AS arrived", "prior_max_ms").collect()
+    )
+    want = Counter()
+    for eid, _, _, _, ms, at in rows:
+        earlier = [m for e, _, _, _, m, a in rows if (a, e) < (at, eid)]
+        want[(eid, ms, round(at.timestamp() * 1_000_000), max(earlier) if earlier else None)] += 1
+    assert got == want
