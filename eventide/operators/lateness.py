@@ -71,7 +71,9 @@ def with_prior_max(
     distinct = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     sliced = distinct.withColumn("_fine", floor_div(F.unix_micros(arrival_ts) - F.lit(stats["lo"]), width))
 
-    hist = sliced.groupBy("_fine").agg(F.count(F.lit(1)).alias("_rows"), F.max(time_col).alias("_fine_max"))
+    # Counting ``_copies`` (never null) keeps this branch's de-duplication
+    # identical to the main branch's, so Spark reuses one shuffle for both.
+    hist = sliced.groupBy("_fine").agg(F.count("_copies").alias("_rows"), F.max(time_col).alias("_fine_max"))
     earlier = Window.orderBy("_fine").rowsBetween(Window.unboundedPreceding, -1)
     plan = hist.select(
         "_fine",
@@ -80,7 +82,7 @@ def with_prior_max(
             "div", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)), F.lit(per_part)
         ).alias("_part"),
     )
-    sliced = sliced.join(F.broadcast(plan), on="_fine", how="inner")
+    sliced = sliced.join(F.broadcast(plan), on="_fine", how="left")
 
     in_part = Window.partitionBy("_part").orderBy(*arrival)
     earlier_rows = in_part.rowsBetween(Window.unboundedPreceding, -1)
