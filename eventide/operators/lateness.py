@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import floor_div
+from eventide.session import parallelism
 
 ARRIVAL_ORDER = ("received_at", "event_id")
 _LONG_MIN = -(2**63)
@@ -61,7 +62,7 @@ def with_prior_max(
     if not stats or not stats["n"]:
         return events.withColumn(out_col, seed)
     if min_slices is None:
-        min_slices = 4 * events.sparkSession.sparkContext.defaultParallelism
+        min_slices = 4 * parallelism(events.sparkSession)
     n = stats["n"]
     per_part = max(1, min(rows_per_slice, n // min_slices + 1))
     fine = min(max_slices, max(min_slices, n // max(1, per_part // 16) + 1))

@@ -32,6 +32,8 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Landed JSON lines can be tens of KB each: keep Arrow batches small.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
         .config("spark.ui.enabled", "false")
     )
     if checkpoint_dir:
@@ -50,11 +52,16 @@ def shared_root(spark: SparkSession) -> str:
     folder (it has no cluster to share with); on a cluster the setting is
     required.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
-        root = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        sc = None
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is not None:
+        root = sc.getCheckpointDir() or root
+        if not root and sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+            root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -63,6 +70,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def parallelism(spark: SparkSession, default: int = 200) -> int:
+    """The session's default parallelism (task slots), for sizing splits."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", str(default)))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
