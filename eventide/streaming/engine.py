@@ -148,15 +148,19 @@ class ArrivalOrderStream:
             )
         marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stats = marked.agg(
+            # The batch's event statistics are observed while the late rows are
+            # written: one pass over the cached rows serves both.
+            observed = Observation(f"events_{batch_id}")
+            late = marked.observe(
+                observed,
                 F.max(self.time_col).alias("m"),
                 F.count(F.lit(1)).alias("events"),
                 F.count(F.when(F.col("is_late"), 1)).alias("late"),
-            ).first()
-            max_ms = max([v for v in (seed, stats["m"]) if v is not None], default=None)
-            watermark = max_ms - self.lag_ms if max_ms is not None else None
-            late = marked.where(F.col("is_late")).drop("is_late")
+            ).where(F.col("is_late")).drop("is_late")
             self._write(late, "late", version)
+            stats = observed.get
+            max_ms = max([v for v in (seed, stats.get("m")) if v is not None], default=None)
+            watermark = max_ms - self.lag_ms if max_ms is not None else None
             ontime = marked.where(~F.col("is_late")).drop("is_late", "watermark_ms")
             emitted, state = self.step.advance(self._state(previous), ontime, watermark, flushing=False)
             written = Observation(f"output_{batch_id}")
