@@ -15,18 +15,21 @@ Each micro-batch ``b``:
    because every future on-time event lies at or above the new watermark) and
    the new state (only what future rows can still touch: a bounded band of
    event time below the watermark, or the still-open windows);
-3. writes outputs to ``output/<b>`` and ``late/<b>``, the state to
-   ``state/<b>``, and finally a one-row commit record to ``commits/<b>`` with
-   the new ``M`` and the batch's stage counts.
-
-Output folders are keyed by batch id and rewritten whole if a batch is
-retried, so a restart from the checkpoint neither loses nor repeats rows.
-When the input has ended, :meth:`ArrivalOrderStream.flush` emits what is still
-open (``output/<b>.flush``) and marks it emitted in a new state version.
+3. writes outputs to ``output/<b>-<attempt>`` and ``late/<b>-<attempt>``, the
+   state to ``state/<b>-<attempt>``, and finally a one-row commit record to
+   ``commits/<b>-<attempt>`` with the new ``M`` and the batch's stage counts.
+
+Every attempt writes fresh folders and nothing is ever deleted: readers use
+only committed attempts, one per batch, so an attempt that died half-way is
+ignored, and a batch Spark replays after it was committed is skipped.  A
+restart from the checkpoint therefore neither loses nor repeats rows.  When the
+input has ended, :meth:`ArrivalOrderStream.flush` emits what is still open
+(version ``<b>.flush``) and marks it emitted in a new state version.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -39,6 +42,7 @@ from eventide.operators.lateness import mark_late
 COMMIT = T.StructType(
     [
         T.StructField("version", T.StringType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("max_event_ms", T.LongType()),
         T.StructField("flushed", T.BooleanType()),
@@ -82,8 +86,8 @@ class ArrivalOrderStream:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def _path(self, kind: str, version: str) -> str:
-        return f"{self.root}/{kind}/{version}"
+    def _path(self, kind: str, version: str, attempt: str) -> str:
+        return f"{self.root}/{kind}/{version}-{attempt}"
 
     # ---- bookkeeping --------------------------------------------------
     def commits(self) -> list:
@@ -104,7 +108,10 @@ class ArrivalOrderStream:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return sorted(rows, key=lambda r: r["version"])
+        first = {}
+        for r in sorted(rows, key=lambda r: (r["version"], r["attempt"])):
+            first.setdefault(r["version"], r)
+        return [first[v] for v in sorted(first)]
 
     def _previous(self, version: str):
         earlier = [c for c in self.commits() if c["version"] < version]
@@ -113,17 +120,18 @@ class ArrivalOrderStream:
     def _state(self, commit) -> DataFrame:
         if commit is None:
             return self.spark.createDataFrame([], self.step.state_schema)
-        return self.spark.read.schema(self.step.state_schema).parquet(self._path("state", commit["version"]))
+        return self.spark.read.schema(self.step.state_schema).parquet(
+            self._path("state", commit["version"], commit["attempt"])
+        )
 
-    def _write(self, df: DataFrame, kind: str, version: str, fmt: str = "parquet") -> None:
-        # The folder belongs to this batch id alone; a retried batch replaces it.
-        df.write.mode("overwrite").format(fmt).save(self._path(kind, version))
+    def _write(self, df: DataFrame, kind: str, version: str, attempt: str, fmt: str = "parquet") -> None:
+        df.write.mode("errorifexists").format(fmt).save(self._path(kind, version, attempt))
 
-    def _commit(self, version: str, batch_id: int, max_ms, flushed: bool, counts: dict) -> None:
-        row = (version, batch_id, max_ms, flushed, counts.get("input_rows"), counts.get("events"),
+    def _commit(self, version: str, attempt: str, batch_id: int, max_ms, flushed: bool, counts: dict) -> None:
+        row = (version, attempt, batch_id, max_ms, flushed, counts.get("input_rows"), counts.get("events"),
                counts.get("late_events"), counts.get("emitted_rows"))
         record = self.spark.createDataFrame([row], COMMIT)
-        self._write(record.coalesce(1), "commits", version)
+        self._write(record.coalesce(1), "commits", version, attempt)
         known = [c for c in self.commits() if c["version"] != version]
         self._known = sorted(known + record.collect(), key=lambda r: r["version"])
 
@@ -134,6 +142,9 @@ class ArrivalOrderStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:010d}"
+        if any(c["version"] == version for c in self.commits()):
+            return  # replayed after it was committed: its output already counts
+        attempt = uuid.uuid4().hex[:12]
         previous = self._previous(version)
         seed = previous["max_event_ms"] if previous else None
         seen = Observation(f"input_{batch_id}")
@@ -157,15 +168,18 @@ class ArrivalOrderStream:
                 F.count(F.lit(1)).alias("events"),
                 F.count(F.when(F.col("is_late"), 1)).alias("late"),
             ).where(F.col("is_late")).drop("is_late")
-            self._write(late, "late", version)
+            self._write(late, "late", version, attempt)
             stats = observed.get
             max_ms = max([v for v in (seed, stats.get("m")) if v is not None], default=None)
             watermark = max_ms - self.lag_ms if max_ms is not None else None
             ontime = marked.where(~F.col("is_late")).drop("is_late", "watermark_ms")
             emitted, state = self.step.advance(self._state(previous), ontime, watermark, flushing=False)
             written = Observation(f"output_{batch_id}")
-            self._write(emitted.observe(written, F.count(F.lit(1)).alias("rows")), "output", version, self.step.output_format)
-            self._write(state, "state", version)
+            self._write(
+                emitted.observe(written, F.count(F.lit(1)).alias("rows")),
+                "output", version, attempt, self.step.output_format,
+            )
+            self._write(state, "state", version, attempt)
         finally:
             marked.unpersist()
         counts = {
@@ -174,7 +188,7 @@ class ArrivalOrderStream:
             "late_events": stats["late"],
             "emitted_rows": written.get.get("rows", 0),
         }
-        self._commit(version, batch_id, max_ms, False, counts)
+        self._commit(version, attempt, batch_id, max_ms, False, counts)
 
     def flush(self) -> None:
         """Input has ended: emit every row or window still open, once."""
@@ -183,13 +197,17 @@ class ArrivalOrderStream:
             return
         last = commits[-1]
         version = f"{last['version']}.flush"
+        attempt = uuid.uuid4().hex[:12]
         empty = self.spark.createDataFrame([], self.event_schema)
         emitted, state = self.step.advance(self._state(last), empty, None, flushing=True)
         written = Observation(f"flush_{last['batch_id']}")
-        self._write(emitted.observe(written, F.count(F.lit(1)).alias("rows")), "output", version, self.step.output_format)
-        self._write(state, "state", version)
+        self._write(
+            emitted.observe(written, F.count(F.lit(1)).alias("rows")),
+            "output", version, attempt, self.step.output_format,
+        )
+        self._write(state, "state", version, attempt)
         counts = {"input_rows": 0, "events": 0, "late_events": 0, "emitted_rows": written.get.get("rows", 0)}
-        self._commit(version, last["batch_id"], last["max_event_ms"], True, counts)
+        self._commit(version, attempt, last["batch_id"], last["max_event_ms"], True, counts)
 
     # ---- running ------------------------------------------------------
     def run(self, source: DataFrame, available_now: bool = True, flush: bool = True):
@@ -207,18 +225,24 @@ class ArrivalOrderStream:
             self.flush()
         return None
 
+    def _committed(self, kind: str, schema: T.StructType, fmt: str, flushes: bool = True) -> DataFrame:
+        paths = [
+            self._path(kind, c["version"], c["attempt"])
+            for c in self.commits()
+            if flushes or not c["flushed"]
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).format(fmt).load(paths)
+
     def output(self) -> DataFrame:
-        reader = self.spark.read.schema(self.step.output_schema).option("recursiveFileLookup", "true")
-        return reader.format(self.step.output_format).load(f"{self.root}/output")
+        """Every row the stream has emitted (committed attempts only)."""
+        return self._committed("output", self.step.output_schema, self.step.output_format)
 
     def late(self, schema: T.StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(f"{self.root}/late")
+        """Every event the stream dropped as late, with its watermark."""
+        return self._committed("late", schema, "parquet", flushes=False)
 
     def stage_counts(self) -> DataFrame:
         """Per-micro-batch stage counts, one row per committed batch or flush."""
-        return (
-            self.spark.read.schema(COMMIT)
-            .option("recursiveFileLookup", "true")
-            .parquet(f"{self.root}/commits")
-        )
+        return self.spark.createDataFrame(self.commits(), COMMIT)

@@ -10,11 +10,14 @@ again with the same ``root`` resumes with no row lost or written twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans.fibonacci import answer
 from eventide.plans.raw import classify, rejected_lines, typed_tuples
+from eventide.schemas import RAW_TUPLES
 from eventide.session import run_folder
 from eventide.sources.tables import stream_table
 
@@ -66,36 +69,79 @@ def fibonacci_replies_stream(spark: SparkSession, tables_dir: str, root: str | N
     return spark.read.schema(replies.schema).parquet(f"{root}/output")
 
 
+_INGEST_COMMIT = "batch_id bigint, attempt string"
+
+
 class _RawIngest:
-    def __init__(self, root: str):
+    """foreachBatch body: each attempt writes fresh ``tuples/`` and
+    ``quarantine/`` folders, then a commit row naming the attempt.  Nothing is
+    deleted; readers take the first committed attempt of each batch."""
+
+    def __init__(self, spark: SparkSession, root: str, fresh: bool):
         self.root = root
+        self.done = {} if fresh else _committed_attempts(spark, root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in self.done:
+            return  # replayed after it was committed
+        attempt = f"{batch_id:010d}-{uuid.uuid4().hex[:12]}"
         classified = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # Folders keyed by batch id: a retried batch replaces its own output.
-            typed_tuples(classified).write.mode("overwrite").parquet(f"{self.root}/tuples/{batch_id:010d}")
-            rejected_lines(classified).write.mode("overwrite").parquet(f"{self.root}/quarantine/{batch_id:010d}")
+            typed_tuples(classified).write.parquet(f"{self.root}/tuples/{attempt}")
+            rejected_lines(classified).write.parquet(f"{self.root}/quarantine/{attempt}")
         finally:
             classified.unpersist()
+        commit = spark.createDataFrame([(batch_id, attempt)], _INGEST_COMMIT).coalesce(1)
+        commit.write.parquet(f"{self.root}/commits/{attempt}")
+        self.done[batch_id] = attempt
+
+
+def _committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    try:
+        rows = (
+            spark.read.schema(_INGEST_COMMIT)
+            .option("recursiveFileLookup", "true")
+            .parquet(f"{root}/commits")
+            .collect()
+        )
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return {}
+        raise
+    first: dict[int, str] = {}
+    for r in sorted(rows, key=lambda r: r["attempt"]):
+        first.setdefault(r["batch_id"], r["attempt"])
+    return first
+
+
+def _read_committed(spark: SparkSession, root: str, kind: str, schema, done: dict | None = None) -> DataFrame:
+    attempts = _committed_attempts(spark, root) if done is None else done
+    paths = [f"{root}/{kind}/{a}" for a in attempts.values()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def raw_tuples_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Parse arriving landed lines; valid tuples go to the tuple table and
     rejected lines, with their reason, to the quarantine table."""
+    fresh = root is None
     root = root or run_folder(spark, "raw_tuples_stream_ingest")
     lines = stream_table(spark, tables_dir, "raw_tuples")
+    ingest = _RawIngest(spark, root, fresh)
     query = (
-        lines.writeStream.foreachBatch(_RawIngest(root))
+        lines.writeStream.foreachBatch(ingest)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _drain(query)
     schema = typed_tuples(classify(spark.createDataFrame([], lines.schema))).schema
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/tuples")
+    return _read_committed(spark, root, "tuples", schema, ingest.done)
 
 
 def raw_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine table written by :func:`raw_tuples_stream_ingest`."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/quarantine")
+    schema = rejected_lines(classify(spark.createDataFrame([], RAW_TUPLES))).schema
+    return _read_committed(spark, root, "quarantine", schema)

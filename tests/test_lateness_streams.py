@@ -154,3 +154,30 @@ def test_prior_max_matches_brute_force(spark, rows_per_slice):
         earlier = [m for e, _, _, _, m, a in rows if (a, e) < (at, eid)]
         want[(eid, ms, round(at.timestamp() * 1_000_000), max(earlier) if earlier else None)] += 1
     assert got == want
+
+
+def test_batch_that_dies_before_commit_is_redone_once(spark, workdir, monkeypatch):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    for i in range(len(BATCHES)):
+        _land(landing, i)
+    root = os.path.join(workdir, "run")
+    step = TrailingStep(5000, keep=("event_id", "attempt"))
+    original = ArrivalOrderStream._commit
+    calls = {"n": 0}
+
+    def dies_on_second_commit(self, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash after the batch wrote its output")
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(ArrivalOrderStream, "_commit", dies_on_second_commit)
+    with pytest.raises(Exception):
+        _stream(spark, root, step).run(stream_table(spark, landing, "op_events", 1))
+    monkeypatch.setattr(ArrivalOrderStream, "_commit", original)
+    stream = _stream(spark, root, step)
+    stream.run(stream_table(spark, landing, "op_events", 1))
+    got = stream.output().collect()
+    assert Counter((r.sumOfOperations, r.beginningTimestamp - T0, r.endTimestamp - T0) for r in got) == Counter(TRAILING)
+    assert len(os.listdir(os.path.join(root, "output"))) > len(stream.commits())
