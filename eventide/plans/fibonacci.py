@@ -204,8 +204,8 @@ def overflow_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reqs.select("request_id", "master_id", "n", "worker_id")
 
 
-def reference_reply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labels the original master prints: within one run of a master,
+def master_reply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels a master prints for its replies: within one run of a master,
     replies are numbered by a shared counter in the order they arrive, and the
     line shows that counter with the answer, ``Fib <counter>: <fib(n)>``.  Where
     a reply is slower than the resend interval the counter drifts from the n

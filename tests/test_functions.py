@@ -127,10 +127,10 @@ def test_reply_labels_follow_the_shared_counter(spark, workdir):
         for i, (n, s, r) in enumerate(sends)
     ]
     rows.append(dict(rows[1]))  # a repeated log row
-    from eventide.plans.fibonacci import reference_reply_labels
+    from eventide.plans.fibonacci import master_reply_labels
 
     folder = write_table(workdir, "fib_requests", rows)
-    got = {r.request_id: (r.run, r.reply_index, r.label) for r in reference_reply_labels(spark, folder).collect()}
+    got = {r.request_id: (r.run, r.reply_index, r.label) for r in master_reply_labels(spark, folder).collect()}
     assert got == {
         0: (1, 0, "Fib 0: 0"),
         1: (1, 1, "Fib 1: 1"),
