@@ -150,6 +150,7 @@ class ArrivalOrderStream:
         seen = Observation(f"input_{batch_id}")
         batch = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
         events = self.events_of(batch).select(*self.event_schema.fieldNames())
+        events = events.persist(StorageLevel.MEMORY_AND_DISK)  # scanned for slicing, then marked
         if self.per_row_watermark:
             marked = mark_late(events, self.lag_ms, self.time_col, seed_ms=seed)
         else:
@@ -182,6 +183,7 @@ class ArrivalOrderStream:
             self._write(state, "state", version, attempt)
         finally:
             marked.unpersist()
+            events.unpersist()
         counts = {
             "input_rows": seen.get.get("rows", 0),
             "events": stats["events"],
