@@ -2,7 +2,8 @@
 
 * the printed integer stream, passed through to a folder;
 * the Fibonacci service answering each request once;
-* continuous ingest of landed JSON lines into a tuple table and a quarantine.
+* continuous ingest of landed JSON lines into a tuple table and a quarantine;
+* a bounded preview of any stream (its first rows in arrival order).
 
 Each keeps its progress in a checkpoint under its run folder; calling it
 again with the same ``root`` resumes with no row lost or written twice.
@@ -19,6 +20,7 @@ from eventide.plans.fibonacci import answer
 from eventide.plans.raw import classify, rejected_lines, typed_tuples
 from eventide.schemas import RAW_TUPLES
 from eventide.session import run_folder
+from eventide.sinks.files import preview
 from eventide.sources.tables import stream_table
 
 # The final output of the integer feed is exactly its input, projected.
@@ -145,3 +147,51 @@ def raw_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine table written by :func:`raw_tuples_stream_ingest`."""
     schema = rejected_lines(classify(spark.createDataFrame([], RAW_TUPLES))).schema
     return _read_committed(spark, root, "quarantine", schema)
+
+
+class _FirstRows:
+    """foreachBatch body keeping the first ``rows`` rows seen so far in
+    ``order_by`` order: each batch merges its own top rows with the previous
+    top rows (a top-k per task, then one small merge), so the state never
+    exceeds ``rows`` rows whatever the stream's size."""
+
+    def __init__(self, spark: SparkSession, root: str, rows: int, order_by, schema, fresh: bool):
+        self.root, self.rows, self.order_by, self.schema = root, rows, list(order_by), schema
+        self.done = {} if fresh else _committed_attempts(spark, root)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return _read_committed(spark, self.root, "top", self.schema, dict(sorted(self.done.items())[-1:]))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in self.done:
+            return
+        attempt = f"{batch_id:010d}-{uuid.uuid4().hex[:12]}"
+        merged = preview(self.current(spark).unionByName(batch.select(*self.schema.fieldNames())), self.rows, self.order_by)
+        merged.coalesce(1).write.parquet(f"{self.root}/top/{attempt}")
+        spark.createDataFrame([(batch_id, attempt)], _INGEST_COMMIT).coalesce(1).write.parquet(
+            f"{self.root}/commits/{attempt}"
+        )
+        self.done[batch_id] = attempt
+
+
+def stream_preview(
+    spark: SparkSession,
+    stream: DataFrame,
+    rows: int = 20,
+    order_by=("received_at", "event_id"),
+    root: str | None = None,
+) -> DataFrame:
+    """The first ``rows`` rows of a stream in ``order_by`` order, kept current
+    as batches arrive (bounded state; resumable from ``root``)."""
+    fresh = root is None
+    root = root or run_folder(spark, "stream_preview")
+    keeper = _FirstRows(spark, root, rows, order_by, stream.schema, fresh)
+    query = (
+        stream.writeStream.foreachBatch(keeper)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(query)
+    return preview(keeper.current(spark), rows, order_by)

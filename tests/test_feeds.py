@@ -70,3 +70,21 @@ def test_latency_quantiles_within_bounds(spark, data_dir):
     for r in fibonacci.reply_latency_quantiles(spark, folder).collect():
         assert sum(1 for v in lat if v <= r.latency_ms) >= (r.quantile - 0.01) * n
         assert sum(1 for v in lat if v >= r.latency_ms) >= (1 - r.quantile - 0.01) * n
+
+
+def test_stream_preview_equals_table_preview(spark, workdir):
+    from eventide.plans.feeds import random_int_preview
+    from eventide.sources.tables import stream_table
+
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    rows = list(reversed(_int_rows(0, 60)))  # later rows land first
+    write_table(landing, "int_events", rows[:35], suffix="-0")
+    write_table(landing, "int_events", rows[35:], suffix="-1")
+    stream = stream_table(spark, landing, "int_events", max_files_per_trigger=1).select(
+        "event_id", "random_int", "event_ms", "received_at"
+    )
+    got = feeds.stream_preview(spark, stream, 20).collect()
+    table = write_table(workdir, "int_events", rows)
+    want = random_int_preview(spark, table, 20).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
