@@ -181,3 +181,26 @@ def test_batch_that_dies_before_commit_is_redone_once(spark, workdir, monkeypatc
     got = stream.output().collect()
     assert Counter((r.sumOfOperations, r.beginningTimestamp - T0, r.endTimestamp - T0) for r in got) == Counter(TRAILING)
     assert len(os.listdir(os.path.join(root, "output"))) > len(stream.commits())
+
+
+def test_stock_watermark_stream_on_the_late_data_batches(spark, workdir):
+    from eventide.streaming.native import stock_trailing_summaries
+
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    for i in range(len(BATCHES)):
+        _land(landing, i)
+    out = os.path.join(workdir, "out")
+    summaries = stock_trailing_summaries(stream_table(spark, landing, "op_events", 1), 5000, 1000)
+    query = (
+        summaries.writeStream.format("parquet").outputMode("append")
+        .option("path", out).option("checkpointLocation", os.path.join(workdir, "ckpt"))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    got = Counter(
+        (r.sumOfOperations, r.beginningTimestamp - T0, r.endTimestamp - T0)
+        for r in spark.read.schema(summaries.schema).parquet(out).collect()
+    )
+    # The sentinel's own window is still open: nothing moved the watermark past it.
+    assert got == Counter(TRAILING[:-1])
