@@ -204,3 +204,31 @@ def test_stock_watermark_stream_on_the_late_data_batches(spark, workdir):
     )
     # The sentinel's own window is still open: nothing moved the watermark past it.
     assert got == Counter(TRAILING[:-1])
+
+
+def test_disorder_within_the_lag_does_not_change_the_stream(spark, workdir):
+    import random
+
+    from eventide.operators.trailing import trailing_summary
+
+    rng = random.Random(11)
+    events = sorted(T0 + rng.randrange(0, 30_000) for _ in range(200))
+    # Arrival order shuffles neighbours, but never by 1 s or more of event time.
+    arrival = sorted(range(len(events)), key=lambda i: events[i] + rng.randrange(0, 999))
+    rows = []
+    for rank, i in enumerate(arrival):
+        rows += op_rows([(rng.randrange(1, 9), events[i])], arrival=[T0 + 100_000 + rank])
+        rows[-1]["event_id"] = i
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    for part in range(3):
+        write_table(landing, "op_events", rows[part * 70:(part + 1) * 70], suffix=f"-{part}")
+        stamp = 1_700_000_000 + part * 10
+        os.utime(os.path.join(landing, f"op_events-{part}.parquet"), (stamp, stamp))
+    stream = _stream(spark, os.path.join(workdir, "run"), TrailingStep(5000, keep=("event_id", "attempt")))
+    stream.run(stream_table(spark, landing, "op_events", 1))
+    got = Counter(map(tuple, stream.output().collect()))
+    table = spark.createDataFrame([(r["event_id"], r["attempt"], r["operation"], r["event_ms"]) for r in rows],
+                                  "event_id long, attempt int, operation int, event_ms long")
+    want = Counter(map(tuple, trailing_summary(table, 5000, keep=("event_id", "attempt")).collect()))
+    assert got == want and sum(got.values()) == len(rows)
