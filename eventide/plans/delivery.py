@@ -3,7 +3,7 @@ redeliveries, delivery-cost reports, event-time stamping and arrival delay."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import delay_ms, epoch_ms_to_timestamp, floor_to
@@ -147,3 +147,40 @@ def active_sources_per_hour_approx(spark: SparkSession, tables_dir: str, rsd: fl
     return ops.groupBy(floor_to("event_ms", 3_600_000).alias("hour_start")).agg(
         F.approx_count_distinct("source_id", rsd).alias("active_sources")
     )
+
+
+# DuckDB statement of the silent gaps per source over the op_events table.
+SOURCE_GAP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT source_id, event_ms FROM op_events WHERE event_ms IS NOT NULL),
+l AS (SELECT source_id, event_ms, lag(event_ms) OVER (PARTITION BY source_id ORDER BY event_ms) AS prev FROM d)
+SELECT source_id, prev AS gap_start_ms, event_ms AS gap_end_ms, event_ms - prev AS gap_ms
+FROM l WHERE event_ms - prev > 60000
+"""
+
+
+def source_gap_report(spark: SparkSession, tables_dir: str, min_gap_ms: int = 60_000) -> DataFrame:
+    """Silent periods of each source: consecutive event times (of any tuple,
+    whatever its value) more than ``min_gap_ms`` apart -- restarts, outages or
+    lost deliveries of a producer that normally emits about once a second.
+
+    Copies collapse to one row per (source, ms) map-side; the previous event
+    time is found within (source, hour) groups, and the first row of a group
+    takes the last time of the source's latest earlier hour from a small
+    per-(source, hour) table, so a busy source is never one task.
+    """
+    times = _ops(spark, tables_dir).where(F.col("event_ms").isNotNull()).select("source_id", "event_ms").distinct()
+    times = times.withColumn("_hour", floor_to("event_ms", 3_600_000))
+    in_hour = Window.partitionBy("source_id", "_hour").orderBy("event_ms")
+    stepped = times.withColumn("_prev", F.lag("event_ms").over(in_hour))
+    last_of_hour = times.groupBy("source_id", "_hour").agg(F.max("event_ms").alias("_last"))
+    earlier = Window.partitionBy("source_id").orderBy("_hour")
+    carried = last_of_hour.select("source_id", "_hour", F.lag("_last").over(earlier).alias("_carry"))
+    joined = stepped.join(carried, on=["source_id", "_hour"], how="left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    gaps = joined.where(F.col("event_ms") - prev > min_gap_ms)
+    return gaps.select(
+        "source_id",
+        prev.alias("gap_start_ms"),
+        F.col("event_ms").alias("gap_end_ms"),
+        (F.col("event_ms") - prev).alias("gap_ms"),
+    )
