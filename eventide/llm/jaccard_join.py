@@ -25,10 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components, saved
+from eventide.llm.membership import hashed, key_filter, may_hold
 from eventide.llm.text import Texts, lower_ascii, mix, split_words, text_slices, word_hashes
 
 _CELL_BITS = 20
@@ -109,33 +110,11 @@ def _describe(key: str, size: int, percent: int, classes: np.ndarray):
     return describe
 
 
-def _id_filter(ids: DataFrame, bits: int = 26) -> np.ndarray:
-    """A bitmap of fixed size that holds every id of the table (and, by chance, others)."""
-    spot = F.shiftrightunsigned(F.xxhash64("id"), 64 - bits)
-    words = ids.select(F.shiftright(spot, 6).alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int")).alias("bit"))
-    found = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
-    out = np.zeros(1 << (bits - 6), dtype=np.int64)
-    out[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return out
-
-
-def _may_hold(spark, bitmap: np.ndarray, spot: Column) -> Column:
-    shared = spark.sparkContext.broadcast(bitmap)
-
-    @F.arrow_udf("boolean")
-    def held(spots: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for at in spots:
-            at = at.to_numpy(zero_copy_only=False)
-            yield pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return held(spot)
-
-
 def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, classes: np.ndarray) -> DataFrame:
     """The pairs (a, b) of ``documents`` ids whose whole n-gram sets are similar enough."""
     spark = pairs.sparkSession
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    spot = F.shiftrightunsigned(F.xxhash64("id"), 64 - 26)
+    needed_ids = spark.sparkContext.broadcast(key_filter(ids.select(hashed("id").alias("key")), "key"))
     shared = spark.sparkContext.broadcast(classes)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +123,12 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, cl
                 grams = [g.tobytes() for g in shingle_sets(part, size, shared.value)]
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(part.first, len(grams)), pa.array(grams, pa.binary())], ["id", "grams"])
 
-    needed = documents.where(_may_hold(spark, _id_filter(ids), spot)).join(ids.distinct(), "id", "left_semi")
+    @F.arrow_udf("boolean")
+    def perhaps(keys: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for k in keys:
+            yield pa.array(may_hold(needed_ids.value, k.to_numpy(zero_copy_only=False)))
+
+    needed = documents.where(perhaps(hashed("id"))).join(ids.distinct(), "id", "left_semi")
     grams = saved(needed.mapInArrow(sets, "id long, grams binary"))
 
     @F.arrow_udf("boolean")

@@ -29,9 +29,10 @@ from eventide.llm.text import Texts, rolling_sums, span_hashes, text_slices
 
 MARKER = "▁"
 #: Distinct chunks that a task remembers; beyond it the table starts afresh.
-TABLE_CHUNKS = 1_000_000
-#: Texts decoded at once.
+TABLE_CHUNKS = 300_000
+#: Texts decoded, and rows handed back to Spark, at once.
 _TEXTS = 256
+_SLICE_BYTES = 1 << 19
 #: Tells the first chunk of a text, whose marker the library adds, from others.
 _FIRST = np.uint64(0x5851F42D4C957F2D)
 
@@ -109,7 +110,7 @@ def encode_texts(table: ChunkTable, column: pa.Array, chunked: bool) -> pa.Array
         rest = None if not chunked else encode_texts(table, pc.if_else(marked, None, column), True).to_pylist()
         out = table.model.encode([t or "" for t in whole.to_pylist()], num_threads=1)
         return pa.array(out if rest is None else [a or b for a, b in zip(out, rest)], kind)
-    out = [table.encode(texts) for texts in text_slices(column)]
+    out = [table.encode(texts) for texts in text_slices(column, _SLICE_BYTES)]
     return pa.concat_arrays(out) if out else pa.array([], kind)
 
 
@@ -123,11 +124,7 @@ def splits_at_markers(model: sentencepiece.SentencePieceProcessor) -> bool:
 def decode_texts(model: sentencepiece.SentencePieceProcessor, lists: pa.Array) -> list[str]:
     ids = lists.flatten().to_numpy()
     to = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())]).tolist()
-    out: list[str] = []
-    for k in range(0, len(lists), _TEXTS):
-        own = range(k, min(k + _TEXTS, len(lists)))
-        out += model.decode([ids[to[i] : to[i + 1]].tolist() for i in own], num_threads=1)
-    return out
+    return model.decode([ids[a:b].tolist() for a, b in zip(to[:-1], to[1:])], num_threads=1)
 
 
 @lru_cache(maxsize=2)
@@ -155,7 +152,8 @@ def encode_pieces(spark: SparkSession, text: Column | str, model_path: str) -> C
     @F.arrow_udf("array<int>")
     def encode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in column:
-            yield encode_texts(_table(name), texts, _chunked(name))
+            for k in range(0, len(texts), _TEXTS):
+                yield encode_texts(_table(name), texts.slice(k, _TEXTS), _chunked(name))
 
     return encode(text)
 
@@ -167,6 +165,7 @@ def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str) -> Co
     @F.arrow_udf("string")
     def decode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in column:
-            yield pa.array(decode_texts(_table(name).model, lists), pa.string())
+            for k in range(0, len(lists), _TEXTS):
+                yield pa.array(decode_texts(_table(name).model, lists.slice(k, _TEXTS)), pa.string())
 
     return decode(ids)

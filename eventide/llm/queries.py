@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import jaccard_join, language_id, license_scan, piece_codec, quality_lines
+from eventide.llm import benchmark_leaks, context_mixing, jaccard_join, language_id, license_scan, main_text, nearest_vectors, piece_codec, quality_lines, repeated_passages
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -72,3 +72,31 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents joined to those that share nine tenths of their word triples."""
     return jaccard_join.similar_documents(read(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that lie in strings of 200 bytes found elsewhere too."""
+    cut = repeated_passages.remove_repeats(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, whole or in rearranged pieces."""
+    return benchmark_leaks.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    found = main_text.main_text(read(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, by inner product."""
+    return nearest_vectors.nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document; a seventh of them is held out of training."""
+    scored = context_mixing.score_texts(read(spark, tables_dir, "documents"), training=fold(7) != 2)
+    return scored.withColumn("held_out", fold(7) == 2)

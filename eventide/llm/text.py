@@ -17,8 +17,10 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that part words: ASCII white space, or every ASCII byte but letters and digits.
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -66,12 +68,12 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def split_words(texts: Texts) -> Words:
-    """Maximal runs of bytes that are not ASCII white space, text by text."""
+def split_words(texts: Texts, between: np.ndarray = SPACE) -> Words:
+    """Maximal runs of bytes that do not stand ``between`` words, text by text."""
     if not len(texts.data):
         none = np.zeros(0, np.int64)
         return Words(none, none, none)
-    word = ~_SPACE[texts.data]
+    word = ~between[texts.data]
     some = texts.starts < texts.ends
     before = np.empty_like(word)
     before[0], before[1:] = False, word[:-1]
