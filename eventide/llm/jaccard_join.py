@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components, saved
-from eventide.llm.membership import hashed, key_filter, may_hold
+from eventide.llm.membership import perhaps_in
 from eventide.llm.text import Texts, lower_ascii, mix, split_words, text_slices, word_hashes
 
 _CELL_BITS = 20
@@ -114,7 +114,6 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, cl
     """The pairs (a, b) of ``documents`` ids whose whole n-gram sets are similar enough."""
     spark = pairs.sparkSession
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    needed_ids = spark.sparkContext.broadcast(key_filter(ids.select(hashed("id").alias("key")), "key"))
     shared = spark.sparkContext.broadcast(classes)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,12 +122,7 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, cl
                 grams = [g.tobytes() for g in shingle_sets(part, size, shared.value)]
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(part.first, len(grams)), pa.array(grams, pa.binary())], ["id", "grams"])
 
-    @F.arrow_udf("boolean")
-    def perhaps(keys: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for k in keys:
-            yield pa.array(may_hold(needed_ids.value, k.to_numpy(zero_copy_only=False)))
-
-    needed = documents.where(perhaps(hashed("id"))).join(ids.distinct(), "id", "left_semi")
+    needed = documents.where(perhaps_in(ids, "id", F.col("id"))).join(ids.distinct(), "id", "left_semi")
     grams = saved(needed.mapInArrow(sets, "id long, grams binary"))
 
     @F.arrow_udf("boolean")

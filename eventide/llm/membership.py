@@ -7,7 +7,10 @@ too many, it lets more rows through and the join that follows does more work.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,19 @@ def may_hold(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (found[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63)).astype(np.int64)) & 1 == 1
 
 
-def hashed(column: str) -> Column:
-    """Spread integer keys evenly, for :func:`key_filter`."""
-    return F.xxhash64(column)
+def perhaps_in(keys: DataFrame, column: str, of: Column) -> Column:
+    """Whether the integer ``of`` may be in a column of ``keys``; false is certain."""
+    found = keys.sparkSession.sparkContext.broadcast(key_filter(keys.select(F.xxhash64(F.col(column).cast("long")).alias("key")), "key"))
+
+    @F.arrow_udf("boolean")
+    def held(hashes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in hashes:
+            yield pa.array(may_hold(found.value, some.to_numpy(zero_copy_only=False)))
+
+    return held(F.xxhash64(of.cast("long")))
+
+
+def without(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose key is not in ``keys``.  Only those that may be are shuffled."""
+    perhaps = perhaps_in(keys, column, F.col(column))
+    return rows.where(~perhaps).union(rows.where(perhaps).join(keys.select(column), column, "left_anti").select(rows.columns))

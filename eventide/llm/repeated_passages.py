@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import saved
-from eventide.llm.membership import hashed, key_filter, may_hold
+from eventide.llm.membership import key_filter, may_hold, perhaps_in
 from eventide.llm.text import Texts, mix, rolling_sums, span_hashes, text_slices
 
 _ANCHOR = 96
@@ -177,16 +177,12 @@ def _cut(data: bytes, runs: list[dict], length: int) -> tuple[bytes, int]:
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
     """Per text: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs
-    of removed bytes), and ``kept``, the remaining bytes (``binary``).  A cut can
-    fall inside a character; decode ``kept`` accordingly."""
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    runs = saved(repeated_windows(texts, length).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    touched = texts.sparkSession.sparkContext.broadcast(key_filter(runs.select(hashed("id").alias("key")), "key"))
-
-    @F.arrow_udf("boolean")
-    def cut_perhaps(keys: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for k in keys:
-            yield pa.array(may_hold(touched.value, k.to_numpy(zero_copy_only=False)))
+    of removed bytes), ``kept``, the remaining bytes (``binary``), and ``row``, a
+    struct of the other columns.  A cut can fall inside a character; decode
+    ``kept`` accordingly."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in (key, text)] or [F.lit(None).alias("none")]
+    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.struct(*others).alias("row"))
+    runs = saved(repeated_windows(texts.select("id", "text"), length).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
 
     @F.arrow_udf("n_spans long, kept binary")
     def cut(column: pa.Array, lists: pa.Array) -> pa.Array:
@@ -194,8 +190,9 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         return pa.StructArray.from_arrays([pa.array([n for _, n in out], pa.int64()), pa.array([k for k, _ in out], pa.binary())], ["n_spans", "kept"])
 
     # Texts that surely stay whole are not shuffled.
-    marked = texts.withColumn("perhaps", cut_perhaps(hashed("id")))
-    whole = marked.where("not perhaps").select("id", F.coalesce("text", F.lit("")).cast("binary").alias("raw")).select("id", F.length("raw").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_spans"), F.col("raw").alias("kept"))
-    changed = marked.where("perhaps").select("id", "text").join(runs, "id", "left").select("id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), cut("text", "runs").alias("cut")).select("id", "n_bytes", "cut.*")
+    perhaps = perhaps_in(runs, "id", F.col("id"))
+    sized = texts.withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))).cast("long"))
+    whole = sized.where(~perhaps).select("id", "row", "n_bytes", F.lit(0).cast("long").alias("n_spans"), F.coalesce("text", F.lit("")).cast("binary").alias("kept"))
+    changed = sized.where(perhaps).join(runs, "id", "left").select("id", "row", "n_bytes", cut("text", "runs").alias("cut")).select("id", "row", "n_bytes", "cut.*")
     both = whole.unionByName(changed)
-    return both.select(F.col("id").alias(key), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", "kept")
+    return both.select(F.col("id").alias(key), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", "kept", "row")

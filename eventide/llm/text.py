@@ -105,15 +105,21 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def rolling_sums(data: np.ndarray) -> np.ndarray:
-    """Prefix sums from which :func:`span_hashes` reads the hash of any span."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power(_BASE, len(data)), out=sums[1:])
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Prefix sums from which :func:`span_hashes` reads the hash of any span of
+    64-bit codes."""
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * _power(_BASE, len(codes)), out=sums[1:])
     return sums
 
 
+def rolling_sums(data: np.ndarray) -> np.ndarray:
+    """:func:`running_sums` of bytes."""
+    return running_sums(_BYTE_CODES[data])
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans; they depend on the bytes alone."""
+    """64-bit hashes of spans; they depend on what is in the span alone."""
     shift = _power(pow(_BASE, -1, 1 << 64), len(sums))
     return mix((sums[ends] - sums[starts]) * shift[starts])
 
