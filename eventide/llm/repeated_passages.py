@@ -9,9 +9,10 @@ move many times the corpus, so most suffixes are settled before the sort:
 1. Each window of ``length`` bytes picks an *anchor* in it, the byte string of
    ``_ANCHOR`` bytes with the least hash.  Equal windows pick equal anchors, and
    the windows of one anchor follow each other, so an anchor with its windows is
-   a *block* of text.  Blocks whose anchor stands nowhere else are done.
+   a *block* of text.  Blocks whose anchor is found nowhere else are done.
 2. A block that stands elsewhere as a whole repeats in all of its windows.
-3. What is left are the ends of repeated passages.  Only their suffixes are
+3. What is left are the ends of repeated passages.  Windows in them that hold
+   some shorter string found nowhere else are done.  The other suffixes are
    sorted: Spark samples splitters and range-partitions them by their leading
    bytes, every partition is sorted, and neighbours that agree in ``length``
    bytes are repeats.  Equal suffixes never part at a splitter.
@@ -36,6 +37,7 @@ from eventide.llm.membership import key_filter, may_hold, perhaps_in
 from eventide.llm.text import Texts, mix, rolling_sums, span_hashes, text_slices
 
 _ANCHOR = 96
+_PROBE = 64
 _PLACE_BITS = 28
 _SLICE = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -49,7 +51,10 @@ class Blocks(NamedTuple):
     last: np.ndarray
     anchor: np.ndarray
     owner: np.ndarray
-    sums: np.ndarray
+    sums: np.ndarray  # running sums of the slice
+
+    def only(self, at: np.ndarray) -> Blocks:
+        return Blocks(self.first[at], self.last[at], self.anchor[at], self.owner[at], self.sums)
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -84,6 +89,19 @@ def find_blocks(texts: Texts, length: int) -> Blocks:
     return Blocks(first, last, hashes[at[begins]].view(np.int64), np.searchsorted(texts.ends, first, side="right"), sums)
 
 
+def _picked_strings(blocks: Blocks, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place and hash of the strings of ``_PROBE`` bytes in some blocks that the
+    hash picks, one in 16."""
+    probe = min(_PROBE, length // 3)
+    inside = np.zeros(len(blocks.sums) + 1, dtype=np.int64)
+    np.add.at(inside, blocks.first, 1)
+    np.add.at(inside, blocks.last + length - probe + 1, -1)
+    places = np.flatnonzero(np.cumsum(inside))
+    hashes = span_hashes(blocks.sums, places, places + probe)
+    picked = hashes & np.uint64(15) == 0
+    return places[picked], hashes[picked].view(np.int64)
+
+
 def _places(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return mix(ids.astype(np.int64).view(np.uint64) * _ODD + starts.astype(np.uint64)).view(np.int64)
@@ -109,11 +127,11 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     seen_again = spark.sparkContext.broadcast(key_filter(common, "anchor"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts, b in _blocks_of(batches, length):
-            k = np.flatnonzero(may_hold(seen_again.value, b.anchor))
-            block = span_hashes(b.sums, b.first[k], b.last[k] + length).view(np.int64)
-            offset = texts.starts[b.owner[k]]
-            columns = [ids[b.owner[k]], b.first[k] - offset, b.last[k] - offset, b.anchor[k], block]
+        for ids, texts, found in _blocks_of(batches, length):
+            b = found.only(may_hold(seen_again.value, found.anchor))
+            block = span_hashes(b.sums, b.first, b.last + length).view(np.int64)
+            offset = texts.starts[b.owner]
+            columns = [ids[b.owner], b.first - offset, b.last - offset, b.anchor, block]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "first", "last", "anchor", "block"])
 
     blocks = saved(documents.mapInArrow(candidates, "id long, first long, last long, anchor long, block long"))
@@ -130,16 +148,31 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
 
     open_ends = spark.sparkContext.broadcast(key_filter(partial.select(place("id", "first").alias("place")), "place"))
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Texts, Blocks]]:
         for ids, texts, b in _blocks_of(batches, length):
-            offset = texts.starts[b.owner]
-            k = np.flatnonzero(may_hold(open_ends.value, _places(ids[b.owner], b.first - offset)))
-            size = b.last[k] - b.first[k] + 1
-            starts = np.repeat(b.first[k] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            yield ids, texts, b.only(may_hold(open_ends.value, _places(ids[b.owner], b.first - texts.starts[b.owner])))
+
+    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, b in partial_blocks(batches):
+            found, n = np.unique(_picked_strings(b, length)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["probe", "n"])
+
+    common = documents.mapInArrow(probes, "probe long, n long").groupBy("probe").agg(F.sum("n").alias("n")).where("n > 1")
+    probe_again = spark.sparkContext.broadcast(key_filter(common, "probe"))
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts, b in partial_blocks(batches):
+            size = b.last - b.first + 1
+            starts = np.repeat(b.first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            # A window with a string found nowhere else is found nowhere else.
+            places, strings = _picked_strings(b, length)
+            alone = places[~may_hold(probe_again.value, strings)]
+            free = np.searchsorted(alone, starts) == np.searchsorted(alone, starts + length - min(_PROBE, length // 3), side="right")
+            starts, owner = starts[free], np.repeat(b.owner, size)[free]
             lead = np.zeros(len(starts), dtype=np.int64)
             for byte in range(7):
                 lead = lead << 8 | texts.data[starts + byte]
-            columns = [lead, span_hashes(b.sums, starts, starts + length).view(np.int64), np.repeat(ids[b.owner[k]], size), starts - np.repeat(offset[k], size)]
+            columns = [lead, span_hashes(b.sums, starts, starts + length).view(np.int64), ids[owner], starts - texts.starts[owner]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["lead", "rest", "id", "first"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +191,7 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
             found = batch.filter(pa.array(again))
             yield pa.RecordBatch.from_arrays([found["id"], found["first"], found["first"]], ["id", "first", "last"])
 
-    tails = documents.mapInArrow(suffixes, "lead long, rest long, id long, first long")
+    tails = saved(documents.mapInArrow(suffixes, "lead long, rest long, id long, first long"))
     in_order = tails.repartitionByRange("lead", "rest").sortWithinPartitions("lead", "rest")
     return whole.union(in_order.mapInArrow(neighbours, "id long, first long, last long"))
 
