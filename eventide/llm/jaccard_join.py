@@ -13,6 +13,9 @@ n-grams reaches a threshold.  The join groups documents before it compares any:
    number of n-grams fell there, so two sketches differ in no more cells than
    the sets differ in n-grams.  No linked pair is lost.
 4. The remaining pairs are expanded to their n-gram sets and verified exactly.
+   Classes are built from a few pairs of each group first; after that, only pairs
+   between classes are left to verify, so a class of near copies costs no square
+   of its size.
 
 Letters A-Z are lower-cased; words are runs of anything but ASCII white space.
 A text with fewer words than an n-gram has is one n-gram; a null text, or one
@@ -22,10 +25,11 @@ without words, has none and is linked with nothing, not even its copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components, saved
@@ -34,6 +38,7 @@ from eventide.llm.text import Texts, lower_ascii, mix, split_words, text_slices,
 
 _CELL_BITS = 20
 _SKETCH_LONGS = 8
+_SKETCH = [f"s{k}" for k in range(_SKETCH_LONGS)]
 _HASH_BITS = 57
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -139,6 +144,14 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, cl
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches let a group and its ``other`` reach the threshold."""
+    n, other = F.col("n"), F.col("other.n")
+    spare = n + other - 2 * F.ceil(percent * (n + other) / (100 + percent))
+    differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"other.{s}"))) for s in _SKETCH), F.lit(0))
+    return (100 * F.least(n, other) >= percent * F.greatest(n, other)) & (differ <= spare)
+
+
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``key``, ``n_shingles``, ``component_id`` (the smallest key
     that links reach, its own included) and ``n_copies``, the documents with the
@@ -156,15 +169,22 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     grams = groups.select("a", "n", F.explode("prefix").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("n_groups")).where("n_groups > 1").select("gram")
-    held = grams.join(shared, "gram").join(groups.select("a", *[F.col("sketch")[k].alias(f"s{k}") for k in range(_SKETCH_LONGS)]), "a")
-    other = held.select(*[F.col(c).alias(c if c == "gram" else f"other_{c}") for c in held.columns])
-    together = F.col("n") + F.col("other_n")
-    spare = together - 2 * F.floor((percent * together + 99 + percent) / (100 + percent))
-    differ = sum((F.bit_count(F.col(f"s{k}").bitwiseXOR(F.col(f"other_s{k}"))) for k in range(_SKETCH_LONGS)), F.lit(0))
-    near = (F.col("a") < F.col("other_a")) & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (differ <= spare)
-    pairs = saved(held.join(other, "gram").where(near).select("a", F.col("other_a").alias("b")).distinct())
-
-    links = verified(pairs, documents, size, percent, classes)
+    held = grams.join(shared, "gram").join(groups.select("a", *[F.col("sketch")[k].alias(s) for k, s in enumerate(_SKETCH)]), "a")
+    held = saved(held)
+
+    # First a few partners of each group, picked by chance.  They join nearly all
+    # that belongs together, so that large classes need no more than this.
+    chance = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "a"), "a")
+    some = [held.withColumn("other", F.lag(F.struct("a", "n", *_SKETCH), k).over(chance)).where(_may_link(percent)) for k in (1, 2, 3)]
+    pairs = reduce(DataFrame.union, [s.select("a", F.col("other.a").alias("b")) for s in some])
+    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = saved(verified(pairs, documents, size, percent, classes))
+    # Then all pairs that would join two classes.
+    classed = held.join(connected_components(links).withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    other = classed.select("gram", F.struct("a", "n", *_SKETCH).alias("other"), F.col("component").alias("other_component"))
+    apart = (F.col("component") < F.col("other_component")) & _may_link(percent)
+    pairs = saved(classed.join(other, "gram").where(apart).select("a", F.col("other.a").alias("b")).distinct())
+    links = links.union(verified(pairs, documents, size, percent, classes))
     labels = connected_components(links).select(F.col("node").alias("a"), "component")
     named = groups.select("n", "print", "a", "copies").join(labels, "a", "left").select("n", "print", "copies", F.coalesce("component", "a").alias("component"))
     return described.select("id", "n", "print").join(named, ["n", "print"], "left").select(
