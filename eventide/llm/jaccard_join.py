@@ -25,7 +25,6 @@ without words, has none and is linked with nothing, not even its copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,8 @@ _CELL_BITS = 20
 _SKETCH_LONGS = 8
 _SKETCH = [f"s{k}" for k in range(_SKETCH_LONGS)]
 _HASH_BITS = 57
+#: Partners of a group that are tried before classes are joined.
+_PARTNERS = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -169,14 +170,16 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     grams = groups.select("a", "n", F.explode("prefix").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("n_groups")).where("n_groups > 1").select("gram")
-    held = grams.join(shared, "gram").join(groups.select("a", *[F.col("sketch")[k].alias(s) for k, s in enumerate(_SKETCH)]), "a")
+    shared = saved(shared)
+    held = grams.where(perhaps_in(shared, "gram", F.col("gram"))).join(shared, "gram").join(groups.select("a", *[F.col("sketch")[k].alias(s) for k, s in enumerate(_SKETCH)]), "a")
     held = saved(held)
 
     # First a few partners of each group, picked by chance.  They join nearly all
     # that belongs together, so that large classes need no more than this.
     chance = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "a"), "a")
-    some = [held.withColumn("other", F.lag(F.struct("a", "n", *_SKETCH), k).over(chance)).where(_may_link(percent)) for k in (1, 2, 3)]
-    pairs = reduce(DataFrame.union, [s.select("a", F.col("other.a").alias("b")) for s in some])
+    some = held.withColumn("other", F.lag(F.struct("a", "n", *_SKETCH)).over(chance)).where(_may_link(percent))
+    picked = F.slice(F.array_sort(F.collect_set(F.struct(F.xxhash64("a", "other.a").alias("order"), F.col("other.a").alias("b")))), 1, _PARTNERS)
+    pairs = some.groupBy("a").agg(picked.alias("picked")).select("a", F.explode("picked.b").alias("b"))
     pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = saved(verified(pairs, documents, size, percent, classes))
     # Then all pairs that would join two classes.

@@ -14,16 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 26
+FILTER_BITS = 24
 
 
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
     """The filter of a BIGINT column whose values are spread evenly (hashes)."""
     spot = F.shiftrightunsigned(column, 64 - FILTER_BITS)
     words = keys.select(F.shiftright(spot, 6).alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int")).alias("bit"))
-    found = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    out[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
