@@ -20,7 +20,8 @@ def _col(c: Column | str) -> Column:
 def floor_div(c: Column | str, k: int) -> Column:
     """Integer division rounding towards negative infinity (exact on BIGINT)."""
     c = _col(c)
-    return F.call_function("div", c - F.pmod(c, F.lit(k)), F.lit(k))
+    down = F.when((c < 0) & (c % k != 0), 1).otherwise(0)
+    return F.call_function("div", c, F.lit(k)) - down
 
 
 def floor_to(c: Column | str, k: int) -> Column:

@@ -71,7 +71,7 @@ def trailing_totals(
         raise ValueError("bucket_ms must be at least the window length")
     t = F.col(time_col)
     own = floor_div(t, bucket)
-    reach = floor_div(t + F.lit(length - 1), bucket)
+    reach = own + floor_div(F.pmod(t, F.lit(bucket)) + F.lit(length - 1), bucket)
     copied = per_ms.withColumn("_own", own).withColumn("_bucket", F.explode(F.sequence(own, reach)))
 
     ordered = Window.partitionBy(*by, "_bucket").orderBy(time_col)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.columns import MS_PER_DAY, floor_div, floor_to, utc_day_of_ms
+from eventide.functions.columns import MS_PER_DAY, floor_div, floor_to
 from eventide.functions.summary_json import summary_json
 from eventide.operators.filters import project, window_events
 from eventide.operators.trailing import (
@@ -23,7 +23,7 @@ from eventide.operators.trailing import (
     trailing_summary,
     trailing_totals,
 )
-from eventide.schemas import OPERATION_TUPLE, SUMMARY, SUMMARY_BY_SOURCE, SUMMARY_COLUMNS
+from eventide.schemas import SUMMARY, SUMMARY_BY_SOURCE, SUMMARY_COLUMNS
 from eventide.session import run_folder
 from eventide.sinks.files import read_json_lines, write_json_lines
 from eventide.sources.tables import read_table
@@ -268,26 +268,9 @@ def rolling_sum_alerts_backfill_day(
     alerts = totals.where(
         (F.col("sumOfOperations") > THRESHOLD) & (F.col("endTimestamp") >= start) & (F.col("endTimestamp") < end)
     )
-    rows = repeat_by_count(alerts).select(*SUMMARY_COLUMNS, utc_day_of_ms("endTimestamp").alias("alert_day"))
-    out = output_dir or run_folder(spark, "rolling_sum_alerts_backfill_day")
-    writer = rows.write.partitionBy("alert_day").option("partitionOverwriteMode", "dynamic")
-    writer = writer.mode("overwrite" if replace else "append")
-    if not replace and output_dir is not None:
-        existing = _partition_exists(spark, out, day)
-        if existing:
-            raise FileExistsError(f"alerts for {day} already exist in {out}; pass replace=True")
-    writer.json(out)
-    return read_json_lines(spark, f"{out}/alert_day={day}", SUMMARY)
-
-
-def _partition_exists(spark: SparkSession, out: str, day: str) -> bool:
-    try:
-        spark.read.schema(SUMMARY).json(f"{out}/alert_day={day}").limit(1).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+    out = f"{output_dir or run_folder(spark, 'rolling_sum_alerts_backfill_day')}/alert_day={day}"
+    write_json_lines(repeat_by_count(alerts).select(*SUMMARY_COLUMNS), out, mode="overwrite" if replace else "errorifexists")
+    return read_json_lines(spark, out, SUMMARY)
 
 
 STAGES = ("read", "valid", "events", "windows", "alerts")
@@ -354,6 +337,7 @@ def events_rolling_sum_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
         F.floor("value").alias("value_floor"),
         floor_div(F.timestamp_diff("MICROSECOND", epoch, F.col("ts")), 1000).alias("ts_ms"),
     )
-    tuples = project(mapped, OPERATION_TUPLE, {"operation": "value_floor", "timestamp": "ts_ms"})
+    whole = T.StructType([T.StructField("operation", T.LongType()), T.StructField("timestamp", T.LongType())])
+    tuples = project(mapped, whole, {"operation": "value_floor", "timestamp": "ts_ms"})
     positive = tuples.where((F.col("operation") > 0) & F.col("timestamp").isNotNull())
     return trailing_event_summaries(positive, WINDOW_MS, time_col="timestamp", value_col="operation", threshold=THRESHOLD)

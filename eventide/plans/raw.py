@@ -83,22 +83,23 @@ def raw_rolling_sum_alerts(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Flagship alerts from landed text: valid ``operations`` lines become
     events, invalid lines go to quarantine, alerts are written as JSON Lines.
 
-    The classified lines are persisted once so the Python check runs once for
+    ``mode="overwrite"`` replaces earlier output in ``output_dir``.  The classified lines are persisted once so the Python check runs once for
     both outputs.
     """
     out = output_dir or run_folder(spark, "raw_rolling_sum_alerts")
     raw = read_table(spark, tables_dir, "raw_tuples").where(F.col("topic") == "operations")
     classified = classify(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(rejected_lines(classified), f"{out}/quarantine")
+        write_table(rejected_lines(classified), f"{out}/quarantine", mode=mode)
         events = typed_tuples(classified).where(F.col("value") > 0).select(
             F.col("value").alias("operation"), "event_ms"
         )
-        write_json_lines(trailing_event_summaries(events, 5000, threshold=10), f"{out}/alerts")
+        write_json_lines(trailing_event_summaries(events, 5000, threshold=10), f"{out}/alerts", mode=mode)
     finally:
         classified.unpersist()
     return read_json_lines(spark, f"{out}/alerts", SUMMARY)

@@ -1,26 +1,23 @@
-"""Curated tables kept current by merging input slices.
-
-Without a transactional table format the merge is expressed with plain
-DataFrame operations over immutable snapshots: each applied input slice
-produces one new snapshot folder ``v=<slice>`` computed from the previous
-snapshot and the slice (a union followed by a re-aggregation by the merge
-key, i.e. MERGE with mergeable aggregates), then a one-row entry in the
-table's ``_log`` that commits it.  Applied slices are skipped, so re-running a
-slice leaves the table unchanged, and a reader always sees a complete
-snapshot.  Nothing is deleted.
-
-At very large scale each snapshot rewrites the whole table; a table format
-with MERGE (Delta Lake, Iceberg) would rewrite only the touched files.
+"""Curated tables kept current by the arrival days of their input.
+
+Each arrival day of the input is reduced to *partials*: sums, counts, least and
+greatest values by the table's key.  The partials of all days combine to the
+table, so a day can be applied again, in any order, without touching the others.
+A run compares every day's row count and checksum with the log and applies only
+days that are new or have changed, for example because more rows of them landed.
+
+Every run writes to folders of its own; one small log entry per day then names
+the folder that counts.  A run that stops half-way leaves files that nothing
+reads, and the next run starts afresh.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions.columns import day_of_instant, epoch_ms_to_timestamp, utc_day_of_ms
 from eventide.operators.filters import window_events
@@ -59,172 +56,100 @@ FROM op_events WHERE operation > 0 AND event_ms IS NOT NULL GROUP BY 1, 2
 """
 
 
-SNAPSHOT_LOG = T.StructType(
-    [T.StructField("label", T.StringType()), T.StructField("high_water", T.TimestampType())]
-)
+APPLIED_DAYS = "arrival_day string, run_id string, turn bigint, input_rows bigint, checksum bigint"
 
 
-def snapshot_log(spark: SparkSession, table_dir: str) -> list:
-    """Applied slices of a table, oldest first (one small row per snapshot)."""
+def applied_days(spark: SparkSession, table_dir: str) -> dict[str, Row]:
+    """The log entry that counts of each arrival day."""
     try:
-        rows = (
-            spark.read.schema(SNAPSHOT_LOG)
-            .option("recursiveFileLookup", "true")
-            .parquet(f"{table_dir}/_log")
-            .collect()
-        )
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return sorted(rows, key=lambda r: r["label"])
-
-
-def arrival_days(df: DataFrame, arrival_col: str = "received_at") -> list[str]:
-    """The UTC arrival days present, oldest first (one small aggregate)."""
-    days = df.select(day_of_instant(arrival_col).alias("d")).distinct().orderBy("d").collect()
-    return [r["d"].isoformat() for r in days]
-
-
-def merge_slices(
-    spark: SparkSession,
-    table_dir: str,
-    slices: Sequence[tuple[str, DataFrame]],
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
-    high_water=None,
-    fresh: bool = False,
-) -> str | None:
-    """Apply input slices in label order, writing snapshot ``v=<label>`` per
-    slice and then its log row (the commit).  Slices already in the log are
-    skipped, so re-running leaves the table unchanged.
-
-    ``merge(previous_snapshot_or_None, slice_df)`` returns the new snapshot.
-    Returns the path of the latest snapshot (None if there is none).
+        rows = spark.read.schema(APPLIED_DAYS).option("recursiveFileLookup", "true").parquet(f"{table_dir}/_log").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["arrival_day"]: r for r in sorted(rows, key=lambda r: (r["turn"], r["run_id"]))}
+
+
+def apply_days(spark: SparkSession, table_dir: str, rows: DataFrame, outputs: dict[str, DataFrame]) -> dict[str, Row]:
+    """Write ``outputs`` (by name) of the arrival days that changed, and log them
+    day by day, oldest first.  ``rows`` and the outputs have an ``arrival_day``."""
+    done = applied_days(spark, table_dir)
+    checksum = F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 31)))
+    found = rows.groupBy("arrival_day").agg(F.count("*").alias("n"), checksum.alias("checksum")).orderBy("arrival_day").collect()
+    changed = [r for r in found if r["arrival_day"] not in done or (done[r["arrival_day"]]["input_rows"], done[r["arrival_day"]]["checksum"]) != (r["n"], r["checksum"])]
+    if not changed:
+        return done
+    run_id, turn = uuid.uuid4().hex[:12], max([0, *(r["turn"] for r in done.values())]) + 1
+    days = [r["arrival_day"] for r in changed]
+    for name, output in outputs.items():
+        write_table(output.where(F.col("arrival_day").isin(days)).withColumn("run_id", F.lit(run_id)), f"{table_dir}/{name}/{run_id}")
+    for r in changed:
+        entry = spark.createDataFrame([(r["arrival_day"], run_id, turn, r["n"], r["checksum"])], APPLIED_DAYS)
+        write_table(entry.coalesce(1), f"{table_dir}/_log/{run_id}-{r['arrival_day']}")
+    return applied_days(spark, table_dir)
+
+
+def read_days(spark: SparkSession, table_dir: str, name: str, schema: str) -> DataFrame:
+    """An output of all applied days."""
+    days = applied_days(spark, table_dir)
+    schema += ", arrival_day string, run_id string"
+    if not days:
+        return spark.createDataFrame([], schema)
+    counts = F.create_map(*[F.lit(x) for day, r in days.items() for x in (day, r["run_id"])])
+    paths = sorted({f"{table_dir}/{name}/{r['run_id']}" for r in days.values()})
+    return spark.read.schema(schema).parquet(*paths).where(counts[F.col("arrival_day")] == F.col("run_id"))
+
+
+_PARTIAL_OPERATIONS = "event_id bigint, source_id bigint, operation int, event_ms bigint, first_received_at timestamp, deliveries bigint"
+
+
+def ingest_operations(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean operations table from op_events, one row per event, partitioned by
+    event day; rows with a null operation or event time go to quarantine.
+
+    ``op_events`` holds all rows of every arrival day that it mentions; days it
+    no longer mentions stay in the table.  A run over unchanged input gives
+    the same table.
     """
-    log = [] if fresh else snapshot_log(spark, table_dir)
-    done = {r["label"] for r in log}
-    current = log[-1]["label"] if log else None
-    for label, part in sorted(slices, key=lambda s: s[0]):
-        if label in done:
-            continue
-        if current is not None and label < current:
-            raise ValueError(f"slice {label} is older than the table's latest snapshot {current}")
-        previous = spark.read.parquet(f"{table_dir}/v={current}") if current else None
-        write_table(merge(previous, part), f"{table_dir}/v={label}", partition_by=partition_by)
-        entry = spark.createDataFrame([(label, high_water)], SNAPSHOT_LOG).coalesce(1)
-        write_table(entry, f"{table_dir}/_log/{label}")
-        current = label
-    return f"{table_dir}/v={current}" if current else None
-
-
-def _operations_partials(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("event_id").agg(
+    out = output_dir or run_folder(spark, "ingest_operations")
+    ops = read_table(spark, tables_dir, "op_events")
+    by_day = ops.withColumn("arrival_day", day_of_instant("received_at").cast("string"))
+    clean = by_day.where(F.col("operation").isNotNull() & F.col("event_ms").isNotNull())
+    partials = clean.groupBy("arrival_day", "event_id").agg(
         F.max("source_id").alias("source_id"),
         F.max("operation").alias("operation"),
         F.max("event_ms").alias("event_ms"),
         F.min("received_at").alias("first_received_at"),
         F.count(F.lit(1)).alias("deliveries"),
     )
-
-
-def merge_operations(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Merge landed op_events rows into the operations table by event_id."""
-    fresh = _operations_partials(rows)
-    if previous is not None:
-        old = previous.select("event_id", "source_id", "operation", "event_ms", "first_received_at", "deliveries")
-        fresh = fresh.unionByName(old).groupBy("event_id").agg(
-            F.max("source_id").alias("source_id"),
-            F.max("operation").alias("operation"),
-            F.max("event_ms").alias("event_ms"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.sum("deliveries").cast("bigint").alias("deliveries"),
-        )
-    return fresh.select(
-        "event_id",
-        "source_id",
-        "operation",
-        "event_ms",
-        epoch_ms_to_timestamp("event_ms").alias("event_time"),
-        utc_day_of_ms("event_ms").alias("event_day"),
-        "first_received_at",
-        "deliveries",
-    )
-
-
-def ingest_operations(
-    spark: SparkSession,
-    tables_dir: str,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Clean operations table from op_events, one row per event, partitioned
-    by event day; rows with a null operation or event time go to quarantine.
-
-    Each run takes the rows that landed after the table's arrival high-water
-    mark (``received_at`` is stamped by the landing system), quarantines the
-    incomplete ones and merges the rest by event_id into a new snapshot.  A
-    re-run over the same input finds nothing new and leaves the table as it is.
-    """
-    out = output_dir or run_folder(spark, "ingest_operations")
-    table = f"{out}/operations"
-    log = [] if output_dir is None else snapshot_log(spark, table)
-    ops = spark.read.schema(OP_EVENTS).parquet(f"{tables_dir.rstrip('/')}/op_events.parquet")
-    if log:
-        ops = ops.where(F.col("received_at") > F.lit(log[-1]["high_water"]))
-    high_water = ops.agg(F.max("received_at").alias("hw")).first()["hw"]
-    if high_water is None:
-        if not log:
-            raise ValueError("op_events holds no rows to ingest")
-        return spark.read.parquet(f"{table}/v={log[-1]['label']}").select(*OPERATIONS_COLUMNS)
-    label = high_water.strftime("%Y%m%dT%H%M%S%f")
-    write_table(quarantine_rows(ops), f"{out}/quarantine/{label}")
-    clean = ops.where(F.col("operation").isNotNull() & F.col("event_ms").isNotNull())
-    last = merge_slices(
-        spark, table, [(label, clean)], merge_operations, partition_by=("event_day",), high_water=high_water,
-        fresh=not log,
+    rejected = quarantine_rows(ops).withColumn("arrival_day", day_of_instant("received_at").cast("string"))
+    apply_days(spark, out, by_day, {"partials": partials, "quarantine": rejected})
+    merged = read_days(spark, out, "partials", _PARTIAL_OPERATIONS).groupBy("event_id").agg(
+        F.max("source_id").alias("source_id"),
+        F.max("operation").alias("operation"),
+        F.max("event_ms").alias("event_ms"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.sum("deliveries").cast("bigint").alias("deliveries"),
     )
-    return spark.read.parquet(last).select(*OPERATIONS_COLUMNS)
+    table = merged.withColumns({"event_time": epoch_ms_to_timestamp("event_ms"), "event_day": utc_day_of_ms("event_ms")}).select(*OPERATIONS_COLUMNS)
+    folder = f"{out}/operations/{uuid.uuid4().hex[:12]}"
+    write_table(table, folder, partition_by=("event_day",))
+    return spark.read.schema(table.schema).parquet(folder).select(*OPERATIONS_COLUMNS)
 
 
 def operations_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All rows :func:`ingest_operations` has quarantined under ``output_dir``."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{output_dir}/quarantine")
-
-
-def tumbling_summary_upsert(
-    spark: SparkSession,
-    tables_dir: str,
-    output_dir: str | None = None,
-    length_ms: int = 60_000,
-) -> DataFrame:
-    """Per-source one-minute summaries kept current as daily arrival slices
-    land: each slice's window partials are merged into the previous snapshot
-    by (source_id, window_start).
-
-    The partials of every slice come from one pass (grouped by arrival day as
-    well); each slice then merges only its own small partial table.
-    """
-    out = output_dir or run_folder(spark, "tumbling_summary_upsert")
-    events = window_events(read_table(spark, tables_dir, "op_events")).withColumn(
-        "_arrival_day", day_of_instant("received_at")
-    )
-    partials = window_partials(events, length_ms, by=("_arrival_day", "source_id")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    """All rows that :func:`ingest_operations` holds in quarantine under ``output_dir``."""
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OP_EVENTS.fields)
+    return read_days(spark, output_dir, "quarantine", f"{fields}, reason string").drop("arrival_day", "run_id")
+
+
+def tumbling_summary_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None, length_ms: int = 60_000) -> DataFrame:
+    """Per-source one-minute summaries kept current as arrival days land: each
+    day's window partials replace those it had before, and all days' combine."""
+    out = f"{output_dir or run_folder(spark, 'tumbling_summary_upsert')}/summary"
+    by_day = read_table(spark, tables_dir, "op_events").withColumn("arrival_day", day_of_instant("received_at").cast("string"))
+    partials = window_partials(window_events(by_day), length_ms, by=("arrival_day", "source_id"))
+    apply_days(spark, out, by_day, {"partials": partials})
     columns = ["source_id", "window_start", "sumOfOperations", "beginningTimestamp", "endTimestamp"]
-
-    def merge(previous: DataFrame | None, part: DataFrame) -> DataFrame:
-        part = part.select(*columns)
-        if previous is not None:
-            part = merge_partials(part.unionByName(previous.select(*columns)), by=("source_id",))
-        return part.select(*columns)
-
-    try:
-        days = [r["_arrival_day"].isoformat() for r in partials.select("_arrival_day").distinct().orderBy("_arrival_day").collect()]
-        slices = [(d, partials.where(F.col("_arrival_day") == F.lit(d).cast("date"))) for d in days]
-        last = merge_slices(spark, f"{out}/summary", slices, merge, fresh=output_dir is None)
-    finally:
-        partials.unpersist()
-    if last is None:
-        return spark.createDataFrame([], ", ".join(f"{c} bigint" for c in columns))
-    return spark.read.parquet(last)
+    held = read_days(spark, out, "partials", ", ".join(f"{c} bigint" for c in columns))
+    return merge_partials(held.select(*columns), by=("source_id",)).select(*columns)

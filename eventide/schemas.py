@@ -62,14 +62,6 @@ OPERATION_TUPLE = T.StructType(
     ]
 )
 
-# The tuple a producer sends on the "random-ints" topic, as JSON text.
-RANDOM_INT_TUPLE = T.StructType(
-    [
-        T.StructField("randomInt", T.IntegerType()),
-        T.StructField("timestamp", T.LongType()),
-    ]
-)
-
 # The window summary record written by the alert jobs.
 SUMMARY = T.StructType(
     [

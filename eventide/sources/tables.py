@@ -27,12 +27,9 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read one landed table as a stream: every file matching the table's name
-    in ``tables_dir`` is new input, taken in file order."""
-    reader = (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    """Read one landed table as a stream.  The table is one file or a folder of
+    part files; later landings can also come as ``<name>-<anything>.parquet``."""
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir.rstrip("/"))
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}{{,-*}}.parquet")

@@ -114,7 +114,7 @@ class ArrivalOrderStream:
         return [first[v] for v in sorted(first)]
 
     def _previous(self, version: str):
-        earlier = [c for c in self.commits() if c["version"] < version]
+        earlier = [c for c in self.commits() if c["version"] < version and not c["flushed"]]
         return earlier[-1] if earlier else None
 
     def _state(self, commit) -> DataFrame:
@@ -193,7 +193,10 @@ class ArrivalOrderStream:
         self._commit(version, attempt, batch_id, max_ms, False, counts)
 
     def flush(self) -> None:
-        """Input has ended: emit every row or window still open, once."""
+        """Input has ended for now: emit every row or window still open.
+
+        The state stays as it is.  If more input comes, the next batch goes on
+        from the last ordinary commit, and this output no longer counts."""
         commits = self.commits()
         if not commits or commits[-1]["flushed"]:
             return
@@ -201,13 +204,12 @@ class ArrivalOrderStream:
         version = f"{last['version']}.flush"
         attempt = uuid.uuid4().hex[:12]
         empty = self.spark.createDataFrame([], self.event_schema)
-        emitted, state = self.step.advance(self._state(last), empty, None, flushing=True)
+        emitted, _ = self.step.advance(self._state(last), empty, None, flushing=True)
         written = Observation(f"flush_{last['batch_id']}")
         self._write(
             emitted.observe(written, F.count(F.lit(1)).alias("rows")),
             "output", version, attempt, self.step.output_format,
         )
-        self._write(state, "state", version, attempt)
         counts = {"input_rows": 0, "events": 0, "late_events": 0, "emitted_rows": written.get.get("rows", 0)}
         self._commit(version, attempt, last["batch_id"], last["max_event_ms"], True, counts)
 
@@ -228,10 +230,11 @@ class ArrivalOrderStream:
         return None
 
     def _committed(self, kind: str, schema: T.StructType, fmt: str, flushes: bool = True) -> DataFrame:
+        commits = self.commits()
         paths = [
             self._path(kind, c["version"], c["attempt"])
-            for c in self.commits()
-            if flushes or not c["flushed"]
+            for c in commits
+            if not c["flushed"] or flushes and c is commits[-1]
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)

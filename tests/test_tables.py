@@ -45,7 +45,32 @@ def test_upsert_converges_to_batch_summary_and_reruns_unchanged(spark, workdir):
     first = Counter(map(tuple, tables.tumbling_summary_upsert(spark, folder, output_dir=out).collect()))
     want = Counter(map(tuple, windows.tumbling_summary_by_source(spark, folder).collect()))
     assert first == want
-    assert len(tables.snapshot_log(spark, f"{out}/summary")) == 3
+    assert len(tables.applied_days(spark, f"{out}/summary")) == 3
     again = Counter(map(tuple, tables.tumbling_summary_upsert(spark, folder, output_dir=out).collect()))
     assert again == want
-    assert len(tables.snapshot_log(spark, f"{out}/summary")) == 3
+    assert len(tables.applied_days(spark, f"{out}/summary")) == 3
+
+
+def test_rows_that_land_later_on_an_applied_day_count(spark, workdir):
+    a, b, out = (os.path.join(workdir, x) for x in ("a", "b", "out"))
+    os.makedirs(a)
+    os.makedirs(b)
+    rows = op_rows([(5, T0), (6, T0 + 10)])
+    later = [dict(rows[0], event_id=1, operation=100, received_at=rows[0]["received_at"]), dict(rows[1])]
+    write_table(a, "op_events", rows)
+    write_table(b, "op_events", rows + later)
+    tables.tumbling_summary_upsert(spark, a, output_dir=out)
+    assert [r.sumOfOperations for r in tables.tumbling_summary_upsert(spark, b, output_dir=out).collect()] == [117]
+    tables.ingest_operations(spark, a, output_dir=out)
+    got = {r.event_id: r.deliveries for r in tables.ingest_operations(spark, b, output_dir=out).collect()}
+    assert got == {1000: 1, 1001: 2, 1: 1}
+
+
+def test_empty_and_all_rejected_input_give_an_empty_table(spark, workdir):
+    for name, rows in (("none", []), ("rejected", op_rows([(None, T0), (3, None)]))):
+        folder = os.path.join(workdir, name)
+        os.makedirs(folder)
+        write_table(folder, "op_events", rows)
+        out = os.path.join(folder, "out")
+        assert tables.ingest_operations(spark, folder, output_dir=out).count() == 0
+        assert tables.operations_quarantine(spark, out).count() == len(rows)

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from conftest import T0, op_rows, write_table
 from eventide.operators.filters import window_events
@@ -185,7 +186,7 @@ def test_backfill_replaces_only_its_day(spark, workdir):
     other.write.partitionBy("alert_day").json(out)
     first = alerts.rolling_sum_alerts_backfill_day(spark, folder, "2026-03-05", output_dir=out)
     assert [tuple(r) for r in first.collect()] == [(70, day0 - 2000, day0 + 1000)]
-    with pytest.raises(FileExistsError):
+    with pytest.raises(AnalysisException):
         alerts.rolling_sum_alerts_backfill_day(spark, folder, "2026-03-05", output_dir=out)
     again = alerts.rolling_sum_alerts_backfill_day(spark, folder, "2026-03-05", output_dir=out, replace=True)
     assert [tuple(r) for r in again.collect()] == [(70, day0 - 2000, day0 + 1000)]
