@@ -18,9 +18,11 @@ FILTER_BITS = 24
 
 
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
-    """The filter of a BIGINT column whose values are spread evenly (hashes)."""
-    spot = F.shiftrightunsigned(column, 64 - FILTER_BITS)
-    words = keys.select(F.shiftright(spot, 6).alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int")).alias("bit"))
+    """The filter of a BIGINT column whose values are spread evenly (hashes).
+    Every key sets two of its bits."""
+    spots = F.array(F.shiftrightunsigned(column, 64 - FILTER_BITS), F.shiftrightunsigned(column, 8) % (1 << FILTER_BITS))
+    spot = F.col("spot")
+    words = keys.select(F.explode(spots).alias("spot")).select(F.shiftright(spot, 6).alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int")).alias("bit"))
     found = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
     out[found["at"].to_numpy()] = found["bits"].to_numpy()
@@ -28,8 +30,12 @@ def key_filter(keys: DataFrame, column: str) -> np.ndarray:
 
 
 def may_hold(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    spot = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (found[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63)).astype(np.int64)) & 1 == 1
+    """Whether each key may be in the filter."""
+    keys = keys.view(np.uint64)
+    held = np.ones(len(keys), dtype=bool)
+    for spot in (keys >> np.uint64(64 - FILTER_BITS), keys >> np.uint64(8) & np.uint64((1 << FILTER_BITS) - 1)):
+        held &= (found[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63)).astype(np.int64)) & 1 == 1
+    return held
 
 
 def perhaps_in(keys: DataFrame, column: str, of: Column) -> Column:
