@@ -1,0 +1,14 @@
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+
+from eventide.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session("local[4]", shuffle_partitions=4, checkpoint_dir=tempfile.mkdtemp(prefix="eventide-llm-"))
+    yield session
+    session.stop()
