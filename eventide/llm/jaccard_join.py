@@ -165,7 +165,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     documents = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     classes = word_classes(documents)
     described = documents.mapInArrow(_describe("id", size, percent, classes), "id long, n long, print long, prefix array<long>, sketch array<long>")
-    described = saved(described)
+    # Read twice: describing the texts again costs less than keeping all prefixes.
     groups = saved(described.where("n > 0").groupBy("n", "print").agg(F.min("id").alias("a"), F.count("*").alias("copies"), F.min_by("prefix", "id").alias("prefix"), F.min_by("sketch", "id").alias("sketch")))
 
     grams = groups.select("a", "n", F.explode("prefix").alias("gram"))
