@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.session import shared_root
+from eventide.session import run_folder
 
 
 def saved(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and kept in the shared checkpoint folder, where a
-    lost executor cannot take it away."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint()
+    """``frame`` computed once and kept as a compressed table in the shared
+    checkpoint folder, where a lost executor cannot take it away."""
+    folder = run_folder(frame.sparkSession, "saved")
+    frame.write.option("compression", "zstd").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
