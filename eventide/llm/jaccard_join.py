@@ -39,6 +39,7 @@ _CELL_BITS = 20
 _SKETCH_LONGS = 8
 _SKETCH = [f"s{k}" for k in range(_SKETCH_LONGS)]
 _HASH_BITS = 57
+_PACKED_BYTES = 6
 #: Partners of a group that are tried before classes are joined.
 _PARTNERS = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -90,6 +91,20 @@ def shingle_sets(texts: Texts, size: int, classes: np.ndarray) -> Iterator[np.nd
             yield np.zeros(0, dtype=np.int64)
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """A set in five to six bytes an n-gram: the low 48 bits in order, as steps
+    from one to the next, whose highest bytes are nearly all zero and compress."""
+    steps = np.diff(np.sort(grams & ((1 << 8 * _PACKED_BYTES) - 1)), prepend=0)
+    return steps.view(np.uint8).reshape(-1, 8)[:, :_PACKED_BYTES].T.tobytes()
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(_PACKED_BYTES, -1)
+    steps = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    steps[:, :_PACKED_BYTES] = planes.T
+    return np.cumsum(steps.view(np.int64).ravel())
+
+
 def _sketch(grams: np.ndarray) -> np.ndarray:
     odd = np.bincount(grams & (_SKETCH_LONGS * 64 - 1), minlength=_SKETCH_LONGS * 64) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
@@ -125,7 +140,7 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, cl
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                grams = [g.tobytes() for g in shingle_sets(part, size, shared.value)]
+                grams = [_packed(g) for g in shingle_sets(part, size, shared.value)]
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(part.first, len(grams)), pa.array(grams, pa.binary())], ["id", "grams"])
 
     needed = documents.where(perhaps_in(ids, "id", F.col("id"))).join(ids.distinct(), "id", "left_semi")
@@ -135,7 +150,7 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, cl
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(left, right):
-            x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+            x, y = _unpacked(x), _unpacked(y)
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())

@@ -54,6 +54,13 @@ def test_components_equal_all_pairs(spark):
     assert got == {k: (len(s), root[k]) for k, s in enumerate(sets)}
 
 
+def test_packed_sets_come_back():
+    for n in (1, 2, 5000):
+        grams = np.unique(np.random.default_rng(n).integers(0, 1 << 62, n))
+        packed = pa.scalar(jaccard_join._packed(grams), pa.binary())
+        assert np.array_equal(jaccard_join._unpacked(packed), np.sort(grams & ((1 << 48) - 1)))
+
+
 def test_repeated_passages_equal_a_count_of_all_windows(spark):
     texts, length = _texts(), 40
     raw = [(t or "").encode() for t in texts]
