@@ -6,7 +6,6 @@ columns of ``documents``.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +33,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes and more that stand elsewhere too, and drop
-    documents of which nothing is left."""
-
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
-
+    documents of which nothing is left.  Where a cut falls inside a character, its
+    other bytes go too, and so do replacement characters (U+FFFD) in that text."""
     cut = repeated_passages.remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("kept").cast("string"))
+    kept = F.col("kept").cast("string")
+    text = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
     left = cut.select("doc_id", "n_removed", text.alias("text"), "row.*").where("n_removed = 0 or trim(text) != ''")
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
