@@ -72,6 +72,16 @@ OVERFLOW_REQUESTS_SQL = f"""
 SELECT request_id, master_id, n, worker_id FROM {_REQ} WHERE n > 92
 """
 
+WORKER_PEAK_BACKLOG_SQL = f"""
+WITH r AS (SELECT * FROM {_REQ} WHERE worker_id IS NOT NULL AND replied_at > sent_at),
+waiting AS (SELECT a.worker_id, a.sent_at, count(*)::BIGINT AS n
+            FROM (SELECT DISTINCT worker_id, sent_at FROM r) a
+            JOIN r b ON a.worker_id = b.worker_id AND b.sent_at <= a.sent_at AND b.replied_at > a.sent_at
+            GROUP BY a.worker_id, a.sent_at)
+SELECT worker_id, n AS peak_waiting, min(sent_at) AS peak_at FROM waiting
+WHERE (worker_id, n) IN (SELECT (worker_id, max(n)) FROM waiting GROUP BY worker_id) GROUP BY worker_id, n
+"""
+
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per request_id (log copies are identical rows)."""
@@ -104,6 +114,23 @@ def fibonacci_by_worker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("unanswered", F.col("requests") - F.col("replies"))
 
 
+def worker_peak_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most requests each worker had waiting at one moment, and the first
+    such moment.  A request waits from its send until just before its reply."""
+    reqs = requests(spark, tables_dir).where("worker_id IS NOT NULL AND replied_at > sent_at")
+    ends = F.array(
+        F.struct(F.col("sent_at").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("replied_at").alias("at"), F.lit(-1).alias("step")),
+    )
+    steps = reqs.select("worker_id", F.explode(ends).alias("end")).groupBy("worker_id", "end.at").agg(F.sum("end.step").alias("step"))
+    so_far = Window.partitionBy("worker_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    waiting = steps.withColumn("waiting", F.sum("step").over(so_far))
+    peak = F.min(F.struct((-F.col("waiting")).alias("less"), "at")).alias("peak")
+    return waiting.groupBy("worker_id").agg(peak).select(
+        "worker_id", (-F.col("peak.less")).alias("peak_waiting"), F.col("peak.at").alias("peak_at")
+    )
+
+
 def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that never got a reply."""
     reqs = requests(spark, tables_dir).where(F.col("replied_at").isNull())

@@ -79,6 +79,18 @@ def raw_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def raw_tuples_quality_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of landed lines rejected per producer; lines of unknown senders
+    count under a null ``source_id``.  Lines are judged in the scan, so no text
+    is shuffled."""
+    judged = classify(read_table(spark, tables_dir, "raw_tuples")).select(
+        "line_id", (F.col("status") != STATUS_OK).cast("long").alias("bad")
+    )
+    sent = judged.join(read_table(spark, tables_dir, "raw_senders"), "line_id", "left")
+    counts = sent.groupBy("source_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("bad").alias("rejected"))
+    return counts.withColumn("rejected_share", F.col("rejected") / F.col("lines"))
+
+
 def raw_rolling_sum_alerts(
     spark: SparkSession,
     tables_dir: str,
@@ -113,5 +125,6 @@ __all__ = [
     "parse_raw_tuples",
     "quarantine_raw_tuples",
     "raw_quality_daily",
+    "raw_tuples_quality_by_source",
     "raw_rolling_sum_alerts",
 ]

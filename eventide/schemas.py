@@ -47,10 +47,13 @@ FIB_REQUESTS = T.StructType(
     ]
 )
 
+RAW_SENDERS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("source_id", T.LongType())])
+
 TABLES = {
     "op_events": OP_EVENTS,
     "int_events": INT_EVENTS,
     "raw_tuples": RAW_TUPLES,
+    "raw_senders": RAW_SENDERS,
     "fib_requests": FIB_REQUESTS,
 }
 

@@ -140,3 +140,12 @@ def test_reply_labels_follow_the_shared_counter(spark, workdir):
         6: (2, 0, "Fib 0: 0"),
         7: (2, 1, "Fib 1: 1"),
     }
+
+
+def test_rejected_share_per_producer(spark, workdir):
+    good = '{"operation":1,"timestamp":5}'
+    lines = [(1, good), (2, "{"), (3, good), (4, None), (5, good)]  # made up for the test
+    write_table(workdir, "raw_tuples", [{"line_id": i, "topic": "operations", "body": b} for i, b in lines])
+    write_table(workdir, "raw_senders", [{"line_id": i, "source_id": s} for i, s in [(1, 7), (2, 7), (3, 8), (4, None)]])
+    got = {tuple(r) for r in raw.raw_tuples_quality_by_source(spark, workdir).collect()}
+    assert got == {(7, 2, 1, 0.5), (8, 1, 0, 0.0), (None, 2, 1, 0.5)}

@@ -29,6 +29,7 @@ CASES = {
     "fibonacci_replies": (fibonacci.fibonacci_replies, fibonacci.FIBONACCI_REPLIES_SQL),
     "resent_requests": (fibonacci.resent_requests, fibonacci.RESENT_REQUESTS_SQL),
     "reply_latency_by_worker": (fibonacci.reply_latency_by_worker, fibonacci.REPLY_LATENCY_BY_WORKER_SQL),
+    "worker_peak_backlog": (fibonacci.worker_peak_backlog, fibonacci.WORKER_PEAK_BACKLOG_SQL),
     "random_int_preview": (feeds.random_int_preview, feeds.RANDOM_INT_PREVIEW_SQL),
     "events_rolling_sum_alerts": (alerts.events_rolling_sum_alerts, alerts.EVENTS_ROLLING_SUM_ALERTS_SQL),
     "source_gap_report": (delivery.source_gap_report, delivery.SOURCE_GAP_REPORT_SQL),
