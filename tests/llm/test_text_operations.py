@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -150,3 +151,14 @@ def test_licences_match_all_notices_compared(spark):
     texts = ["x\nLICENSED under the Apache license version 2.0", "Released under the MIT License.", "no licence here", None, "", "Licensed under CC BY-NC 4.0."]
     got = {(r.doc_id, r.line, r.license) for r in license_scan.find_notices(spark, _frame(spark, texts)).collect()}
     assert got == {(0, 2, "Apache-2.0"), (1, 1, "MIT"), (5, 1, "CC-BY-NC-4.0")}
+
+
+def test_wrapped_and_embedded_licences_are_found(spark):
+    mit, bsd = (max((n for name, n in license_scan.NOTICES if name == wanted), key=len) for wanted in ("MIT", "BSD-2-Clause"))
+    header = (
+        "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version. */\nint main() { return 0; }"
+    )
+    texts = ["My tool\n\n" + textwrap.fill(mit, 70), mit, textwrap.fill(bsd, 60) + "\nmore text", header, "Copyright (c) 2021 X. Released under the MIT License. Have fun with it.", "Licensed under the Apache License, Version 1.1, as a whole"]
+    got = [(r.doc_id, r.line, r.license) for r in license_scan.find_notices(spark, _frame(spark, texts)).collect()]
+    assert sorted(got) == [(0, 3, "MIT"), (1, 1, "MIT"), (2, 1, "BSD-2-Clause"), (3, 1, "GPL-3.0"), (4, 1, "MIT")]
