@@ -1,11 +1,13 @@
 """The main text of web pages, found by comparing neighbours of a site.
 
-Pages of one host share menus, notices and footers word for word.  Each page is
-paired with the page of its host whose URL path comes before its own.  The lines
-of both are aligned by their longest common subsequence, and shared lines are
-deleted.  The page's markup then corrects the result: what a page marks as its
-article stays, even if the neighbour is a copy of it, and elements that by their
-name or class are not part of the text go, even if no other page has them.
+Pages of one host share menus, notices and footers word for word.  The pages of
+a host are put in the order of their URL paths, and each is compared with the
+nearest on either side that is not a copy of it.  The lines of both are aligned
+by their longest common subsequence, and shared lines are deleted.  Pages are
+copies if their articles, or else all their lines outside marked boilerplate, are
+the same; a neighbour that holds all the text of a page counts as a copy too.
+What a page marks as its article stays, and elements that by their name or class
+are not part of the text go.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by newlines in page order.  Null, empty and unparsable
@@ -23,8 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Pages of a host that are sorted together; larger hosts are split.
-HOST_PAGES = 5000
+from eventide.llm.components import saved
 
 _HIDDEN = "script|style|title|noscript|template|svg|textarea|select|iframe|object|math"
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
@@ -100,10 +101,34 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     return found
 
 
-def keep_lines(places: list[int], shared: set[int]) -> list[int]:
-    """The lines of the main text."""
-    marked = ARTICLE in places
-    return [k for k, place in enumerate(places) if place == ARTICLE or not marked and place == PAGE and k not in shared]
+def keep_lines(places: list[int], own: list[int], others: list[list[int]]) -> list[int]:
+    """The lines of the main text, given the lines of the neighbours."""
+    if ARTICLE in places:
+        return [k for k, place in enumerate(places) if place == ARTICLE]
+    kept = [k for k, place in enumerate(places) if place == PAGE]
+    for other in others:
+        shared = shared_lines(own, other)
+        kept = [k for k in kept if k not in shared] or kept
+    return kept
+
+
+def _neighbours(pages: DataFrame) -> DataFrame:
+    """``host``, ``print`` and ``others``, the codes of the pages before and after
+    each page of a host; copies count as one page."""
+    first = F.min(F.struct("path", "key", "codes")).alias("first")
+    ranges = pages.groupBy("host", "print").agg(first).select("host", "first.path", "first.key", "print", "first.codes").repartitionByRange("host", "path", "key")
+    row = F.struct("host", "path", "key", "print", "codes")
+    rows = saved(ranges.select(F.spark_partition_id().alias("part"), row.alias("row")))
+    # Each range also gets the last page of the range before it and the first of the next.
+    ends = rows.groupBy("part").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    order = Window.orderBy("part")
+    ends = ends.select("first", "last", F.lag("part").over(order).alias("before"), F.lead("part").over(order).alias("after"))
+    lent = ends.select(F.col("before").alias("part"), F.col("first").alias("row")).union(ends.select("after", "last")).where("part is not null")
+    near = Window.partitionBy("part").orderBy("row")
+    placed = rows.withColumn("own", F.lit(True)).union(lent.withColumn("own", F.lit(False)))
+    placed = placed.select("own", "row", F.array(F.lag("row").over(near), F.lead("row").over(near)).alias("near")).where("own")
+    same_host = F.filter("near", lambda other: other["host"] == F.col("row.host"))
+    return placed.select("row.host", "row.print", F.transform(same_host, lambda other: other["codes"]).alias("others"))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -118,22 +143,18 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
                 yield pa.StructArray.from_arrays([lines, pa.array([[w for _, w in x] for x in found], pa.list_(pa.int32()))], ["lines", "places"])
 
     @F.arrow_udf("array<int>")
-    def choose(places: pa.Array, own: pa.Array, other: pa.Array) -> pa.Array:
-        rows = zip(places.to_pylist(), own.to_pylist(), other.to_pylist())
-        return pa.array([keep_lines(p or [], shared_lines(a or [], b or [])) for p, a, b in rows], pa.list_(pa.int32()))
+    def choose(places: pa.Array, own: pa.Array, others: pa.Array) -> pa.Array:
+        rows = zip(places.to_pylist(), own.to_pylist(), others.to_pylist())
+        return pa.array([keep_lines(p or [], a or [], b or []) for p, a, b in rows], pa.list_(pa.int32()))
 
     address = F.lower(F.coalesce(F.col(url), F.lit("")))
     host = F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     path = F.regexp_replace(F.regexp_replace(address, r"^(?:[a-z][a-z0-9+.-]*:)?//[^/?#]*", ""), r"[?#].*$", "")
     placed = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("page"), host.alias("host"), path.alias("path"))
-    # At most a thousand hosts are large enough to be split.
-    count = placed.count()
-    large = placed.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") > max(HOST_PAGES, count // 1000)).collect()
-    parts = F.coalesce(F.create_map(*[F.lit(x) for r in large for x in (r["host"], r["n"] // HOST_PAGES + 1)])[F.col("host")], F.lit(1)) if large else F.lit(1)
-
-    lines = placed.select("key", "url", "host", "path", F.pmod(F.xxhash64("path"), parts).alias("part"), parse("page").alias("found")).select("*", "found.*").drop("found")
+    lines = placed.select("key", "url", "host", "path", parse("page").alias("found")).select("*", "found.*").drop("found")
     lines = lines.withColumn("codes", F.transform("lines", lambda line: F.xxhash64(line)))
-    before = Window.partitionBy("host", "part").orderBy("path", "key")
-    chosen = lines.withColumn("other", F.lag("codes").over(before)).withColumn("chosen", choose("places", "codes", "other"))
+    wanted = F.when(F.array_contains("places", ARTICLE), ARTICLE).otherwise(PAGE)
+    lines = lines.withColumn("wanted", wanted).withColumn("print", F.xxhash64(F.filter("codes", lambda _, k: F.get("places", k) == F.col("wanted")))).drop("wanted")
+    chosen = lines.drop("path").join(_neighbours(lines), ["host", "print"], "left").withColumn("chosen", choose("places", "codes", "others"))
     text = F.array_join(F.transform("chosen", lambda k: F.get("lines", k)), "\n")
     return chosen.select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text"))

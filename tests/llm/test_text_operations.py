@@ -131,7 +131,14 @@ def test_main_text(spark):
     plain = "<p>Menu</p><p>{}</p><p>Imprint</p>"
     rows = [(1, "http://h/a", page), (2, "http://h/b", plain.format("first")), (3, "http://h/c", plain.format("second")), (4, None, None), (5, "", "")]
     got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {1: "A & B\none two three", 2: "Menu\nfirst\nImprint", 3: "second", 4: "", 5: ""}
+    assert got == {1: "A & B\none two three", 2: "first", 3: "second", 4: "", 5: ""}
+
+
+def test_main_text_of_copies(spark):
+    plain = "<p>Menu</p><p>{}</p><p>Imprint</p>"
+    rows = [(k, f"http://h/a?id={k}", plain.format("same")) for k in range(5)] + [(5, "http://h/b", plain.format("other"))]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**dict.fromkeys(range(5), "same"), 5: "other"}
 
 
 def test_nearest_vectors_with_ties_and_unusable_ones(spark):
