@@ -3,11 +3,11 @@
 Pages of one host share menus, notices and footers word for word.  The pages of
 a host are put in the order of their URL paths, and each is compared with the
 nearest on either side that is not a copy of it.  The lines of both are aligned
-by their longest common subsequence, and shared lines are deleted.  Pages are
-copies if their articles, or else all their lines outside marked boilerplate, are
-the same; a neighbour that holds all the text of a page counts as a copy too.
-What a page marks as its article stays, and elements that by their name or class
-are not part of the text go.
+by their longest common subsequence, and shared lines are deleted, wherever they
+stand.  Pages are copies if their articles, or else all their lines outside
+marked boilerplate, are the same; a neighbour that holds all the text of a page
+counts as a copy too.  Markup only decides about lines that no neighbour shares:
+those in elements that by their name or class are not part of the text go.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by newlines in page order.  Null, empty and unparsable
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,7 +33,10 @@ _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _OUTSIDE = frozenset("nav footer aside form menu dialog button".split())
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?![a-z])", re.I)
+_ASIDE = ("nav", "footer", "aside", "menu", "dialog")
+_NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:[\"'](?:[^\"'>]*\s)?)?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?=[\s\"'>]|\Z)", re.I)
+#: Elements that may be left open, with those whose start ends them; None stands for any block.
+_ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 PAGE, ARTICLE, BOILERPLATE = 0, 1, 2
 
@@ -41,14 +45,17 @@ def page_lines(page: str) -> list[tuple[str, int]]:
     """The blocks of text of a page, each with where it stands."""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    article = 0  # open <article> and <main> elements
-    skipped, depth = "", 0  # the outermost boilerplate element, and those of its name in it
+    stack: list[tuple[str, int]] = [("", PAGE)]  # open elements, and where their text stands
+    count: Counter[str] = Counter()
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            lines.append((text, BOILERPLATE if skipped else ARTICLE if article else PAGE))
+            lines.append((text, stack[-1][1]))
         parts.clear()
 
+    def close() -> None:
+        count[stack.pop()[0]] -= 1
+
     at = 0
     for found in _TOKEN.finditer(page):
         parts.append(page[at : found.start()])
@@ -56,20 +63,27 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         closes, name, attributes = found[2], (found[3] or "").lower(), found[4]
         if name == "br":
             parts.append(" ")
-        if not name or name in _VOID and name != "hr" or name in _INLINE and not (attributes and _NAMED.search(attributes)) and name != skipped:
+        named = bool(attributes) and not closes and _NAMED.search(attributes) is not None
+        if not name or name in _VOID and name != "hr" or name in _INLINE and not named and not count[name]:
             continue
         end_block()
-        if skipped:
-            if name == skipped:
-                depth += -1 if closes else 1
-                if not depth:
-                    skipped = ""
-        elif closes:
-            article -= name in ("article", "main") and article > 0
-        elif name in _OUTSIDE or name == "header" and not article or name not in ("body", "html", "article", "main") and attributes and _NAMED.search(attributes):
-            skipped, depth = name, 1
-        elif name in ("article", "main"):
-            article += 1
+        if closes:
+            if count[name]:
+                while stack[-1][0] != name:
+                    close()
+                close()
+            continue
+        while (last := stack[-1][0]) in _ENDED_BY and name not in _INLINE and (_ENDED_BY[last] is None or name in _ENDED_BY[last]):
+            close()
+        if name == "hr":
+            continue
+        place = stack[-1][1]
+        if name == "main" or name == "article" and not any(count[x] for x in _ASIDE):
+            place = ARTICLE
+        elif name in _OUTSIDE or name == "header" and place != ARTICLE or named and name not in ("body", "html", "article"):
+            place = BOILERPLATE
+        stack.append((name, place))
+        count[name] += 1
     parts.append(page[at:])
     end_block()
     return lines
@@ -103,9 +117,7 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
 
 def keep_lines(places: list[int], own: list[int], others: list[list[int]]) -> list[int]:
     """The lines of the main text, given the lines of the neighbours."""
-    if ARTICLE in places:
-        return [k for k, place in enumerate(places) if place == ARTICLE]
-    kept = [k for k, place in enumerate(places) if place == PAGE]
+    kept = [k for k, place in enumerate(places) if place != BOILERPLATE]
     for other in others:
         shared = shared_lines(own, other)
         kept = [k for k in kept if k not in shared] or kept

@@ -134,11 +134,13 @@ def test_main_text(spark):
     assert got == {1: "A & B\none two three", 2: "first", 3: "second", 4: "", 5: ""}
 
 
-def test_main_text_of_copies(spark):
+def test_main_text_of_copies_and_odd_markup(spark):
     plain = "<p>Menu</p><p>{}</p><p>Imprint</p>"
     rows = [(k, f"http://h/a?id={k}", plain.format("same")) for k in range(5)] + [(5, "http://h/b", plain.format("other"))]
+    rows += [(6, "http://i/a", "<article>card</article><div>story</div>"), (7, "http://j/a", "<div class='content has-sidebar'><p>text</p></div>"), (8, "http://k/a", "<p class='notice'>ad<p>text<div>more</div>")]
+    rows += [(9, "http://l/a", "<article><p>one</p><p>Follow us</p></article>"), (10, "http://l/b", "<article><p>two</p><p>Follow us</p></article>")]
     got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {**dict.fromkeys(range(5), "same"), 5: "other"}
+    assert got == {**dict.fromkeys(range(5), "same"), 5: "other", 6: "card\nstory", 7: "text", 8: "text\nmore", 9: "one", 10: "two"}
 
 
 def test_nearest_vectors_with_ties_and_unusable_ones(spark):
