@@ -7,11 +7,27 @@ its whole table, and returns the full result.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import benchmark_leaks, context_mixing, jaccard_join, language_id, license_scan, main_text, nearest_vectors, piece_codec, quality_lines, repeated_passages
+from eventide.llm import (
+    benchmark_leaks,
+    context_mixing,
+    jaccard_join,
+    language_id,
+    license_scan,
+    main_text,
+    nearest_vectors,
+    phrases,
+    piece_codec,
+    quality_lines,
+    repeated_passages,
+    vector_codes,
+    vector_groups,
+)
+from eventide.llm.components import saved
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -100,3 +116,25 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of each document; a seventh of them is held out of training."""
     scored = context_mixing.score_texts(read(spark, tables_dir, "documents"), training=fold(7) != 2)
     return scored.withColumn("held_out", fold(7) == 2)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that bind most strongly in each language."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector in 16 bytes, with what that costs it and all vectors of its label."""
+    vectors = read(spark, tables_dir, "embeddings")
+    books = vector_codes.train(vectors)
+    coded = saved(vectors.select("vec_id", "label", vector_codes.encode(books).alias("found")).where("found is not null").select("vec_id", "label", "found.*"))
+    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    digest = sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors with a cosine of nine tenths or more to others, and which one stands for them."""
+    return vector_groups.similar_vectors(read(spark, tables_dir, "embeddings"))
