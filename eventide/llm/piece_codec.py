@@ -32,7 +32,6 @@ MARKER = "▁"
 TABLE_CHUNKS = 300_000
 #: Texts decoded, and rows handed back to Spark, at once.
 _TEXTS = 256
-_SLICE_BYTES = 1 << 19
 #: Tells the first chunk of a text, whose marker the library adds, from others.
 _FIRST = np.uint64(0x5851F42D4C957F2D)
 
@@ -110,7 +109,7 @@ def encode_texts(table: ChunkTable, column: pa.Array, chunked: bool) -> pa.Array
         rest = None if not chunked else encode_texts(table, pc.if_else(marked, None, column), True).to_pylist()
         out = table.model.encode([t or "" for t in whole.to_pylist()], num_threads=1)
         return pa.array(out if rest is None else [a or b for a, b in zip(out, rest)], kind)
-    out = [table.encode(texts) for texts in text_slices(column, _SLICE_BYTES)]
+    out = [table.encode(texts) for texts in text_slices(column)]
     return pa.concat_arrays(out) if out else pa.array([], kind)
 
 
@@ -127,7 +126,7 @@ def decode_texts(model: sentencepiece.SentencePieceProcessor, lists: pa.Array) -
     return model.decode([ids[a:b].tolist() for a, b in zip(to[:-1], to[1:])], num_threads=1)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _table(name: str) -> ChunkTable:
     return ChunkTable(sentencepiece.SentencePieceProcessor(model_file=SparkFiles.get(name)))
 

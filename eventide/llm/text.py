@@ -2,8 +2,8 @@
 
 Operators that look at every byte or word of a corpus work on these arrays, so
 that a task handles millions of bytes with a few NumPy calls and creates no
-Python object per word.  A column is cut into slices of a few megabytes (never
-inside a text) to bound the memory of a task.
+Python object per word.  A column is cut into slices of half a megabyte (never inside
+a text), since the arrays that describe a slice take many times its size.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 #: Bytes that part words: ASCII white space, or every ASCII byte but letters and digits.
 SPACE = np.zeros(256, dtype=bool)
@@ -26,7 +26,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[str, np.ndarray] = {}
+_powers: dict[int, np.ndarray] = {}
 
 
 class Texts(NamedTuple):
@@ -87,13 +87,15 @@ def split_words(texts: Texts, between: np.ndarray = SPACE) -> Words:
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """1, base, base^2, ... modulo 2^64, at least ``n`` of them."""
-    key = f"{base}"
-    if key not in _powers or len(_powers[key]) < n:
+    """1, base, base^2, ... modulo 2^64: ``n`` of them.  Those for a slice are kept."""
+    if n > SLICE_BYTES + 1 or base not in _powers:
         out = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
         out[0] = 1
-        _powers[key] = np.multiply.accumulate(out)
-    return _powers[key][:n]
+        np.multiply.accumulate(out, out=out)
+        if n > SLICE_BYTES + 1:
+            return out[:n]
+        _powers[base] = out
+    return _powers[base][:n]
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
