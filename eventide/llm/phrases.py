@@ -7,9 +7,9 @@ a pair of intervals; one step extends every phrase of a length by every word
 that stands to its left or right, and the sizes of the new intervals are counts.
 Counts are summed over the shards.
 
-A phrase cannot be more frequent than its parts.  So a first pass adds the counts
-of words and word pairs to a table of cells, each an upper bound for all that falls
-there.  The second pass extends only phrases whose parts may be frequent enough, and
+Nearly all phrases are rare.  So a first pass adds the counts of all of them to a table
+of cells, each an upper bound for every phrase that falls there.  The second pass extends
+only phrases that may be frequent enough, since none is more frequent than its parts, and
 only their exact counts are shuffled.
 
 Letters A-Z are lower-cased.  Phrases never cross one of ``.,;:!?``, a line break or the
@@ -19,7 +19,7 @@ counted apart, texts without one as ``und``.  A null text has no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from hashlib import blake2b
 from typing import NamedTuple
@@ -73,7 +73,7 @@ class Order:
             key[:-k] += text[k:]
             span *= n_ids
         #: The id before each place, in this order.
-        self.before = text[np.argsort(key, kind="stable") - 1]
+        self.before = text[np.argsort(key) - 1]
         self.firsts = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n_ids))])
 
     @cached_property
@@ -85,22 +85,25 @@ class Order:
         ranks[order] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         return ranks
 
-    def extend(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    def extend(self, starts: np.ndarray, sizes: np.ndarray, again: bool) -> tuple[np.ndarray, ...]:
         """Every id that stands before the places of each interval.  Returns the number of
-        the interval, the id, its count, where the longer phrase starts in this order, and
-        how far into its interval it starts in the other order."""
+        the interval, the id, its count, how far into its interval the longer phrase starts in
+        the other order and, if it shall be extended here ``again``, where it starts in this one."""
         owner = np.repeat(np.arange(len(starts)), sizes)
         offsets = np.cumsum(sizes) - sizes
         places = np.arange(len(owner)) + (starts - offsets)[owner]
         key = owner * len(self.firsts) + self.before[places]
-        order = np.argsort(key, kind="stable")
-        key = key[order]
+        if again:
+            order = np.argsort(key, kind="stable")
+            key = key[order]
+        else:
+            key.sort()
         first = np.flatnonzero(np.diff(key, prepend=-1))
         owner, word = np.divmod(key[first], len(self.firsts))
         counts = np.diff(first, append=len(key))
+        starts = self.firsts[word] + self.ranks[places[order[first]]] if again else np.zeros_like(first)
         some = word > 0
-        starts = self.firsts[word] + self.ranks[places[order[first]]]
-        return tuple(x[some] for x in (owner, word, counts, starts, first - offsets[owner]))
+        return tuple(x[some] for x in (owner, word, counts, first - offsets[owner], starts))
 
 
 class PhraseIndex:
@@ -124,14 +127,25 @@ class PhraseIndex:
         ids = np.flatnonzero(counts[1:]) + 1
         return Phrases(ids[:, None], counts[ids], starts[ids], starts[ids])
 
-    def extend_left(self, phrases: Phrases) -> Phrases:
-        owner, word, counts, starts, into = self.following.extend(phrases.following, phrases.counts)
+    def extend_left(self, phrases: Phrases, again: bool) -> Phrases:
+        owner, word, counts, into, starts = self.following.extend(phrases.following, phrases.counts, again)
         return Phrases(np.column_stack([word, phrases.words[owner]]), counts, starts, phrases.preceding[owner] + into)
 
-    def extend_right(self, phrases: Phrases) -> Phrases:
-        owner, word, counts, starts, into = self.preceding.extend(phrases.preceding, phrases.counts)
+    def extend_right(self, phrases: Phrases, again: bool) -> Phrases:
+        owner, word, counts, into, starts = self.preceding.extend(phrases.preceding, phrases.counts, again)
         return Phrases(np.column_stack([phrases.words[owner], word]), counts, phrases.following[owner] + into, starts)
 
+    def phrases(self, keep: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Phrases]:
+        """Words, word pairs and so on.  Only phrases that ``keep`` marks are extended.
+        Pairs grow to the right, longer phrases to the left."""
+        found = self.words()
+        for length in range(1, self.depth + 2):
+            if length > 1:
+                found = self.extend_right(found, False) if length == 2 else self.extend_left(found, length <= self.depth)
+            if keep:
+                found = found.only(keep(found.words))
+            yield found
+
 
 class Shard(NamedTuple):
     """Texts as ids, with the hash, the spelling and the language of each id."""
@@ -203,41 +217,61 @@ def _cells(hashes: np.ndarray, words: np.ndarray, bits: int) -> np.ndarray:
     return (code >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def frequent_cells(texts: DataFrame, bits: int, least: int) -> np.ndarray:
-    """One bit for each of 2^``bits`` cells: whether the words and word pairs that fall there
-    come to ``least`` or more.  Counts travel in blocks of cells."""
-    most = min(least, 255)
+def pack_cells(cells: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct sorted cells as steps of one byte from the start of their block; 255 is a step
+    without a cell.  Also returns where each block starts among the steps and the cells."""
+    first = np.searchsorted(cells, np.arange(blocks + 1) << _BLOCK_BITS)
+    gaps = np.diff(cells, prepend=0)
+    starts = first[:-1][first[:-1] < first[1:]]
+    gaps[starts] = cells[starts] & ((1 << _BLOCK_BITS) - 1)
+    long, rest = np.divmod(gaps, 255)
+    passed = np.append(0, np.cumsum(long + 1))
+    steps = np.full(passed[-1], 255, dtype=np.uint8)
+    steps[passed[1:] - 1] = rest
+    return steps, passed[first], first
+
+
+def unpack_cells(steps: np.ndarray) -> np.ndarray:
+    """The cells of a block, counted from its start."""
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
+
+
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
+def frequent_cells(texts: DataFrame, bits: int, max_words: int, least: int) -> np.ndarray:
+    """One bit for each of 2^``bits`` cells: whether the phrases that fall there come to
+    ``least`` or more.  Counts travel in blocks of cells."""
+    most, blocks = min(least, 255), 1 << bits - _BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
-            index = PhraseIndex(shard.text, len(shard.hashes), 1)
-            words = index.words()
-            pairs = index.extend_right(words)
-            cell = np.concatenate([_cells(shard.hashes, p.words, bits) for p in (words, pairs)])
-            n = np.minimum(np.concatenate([words.counts, pairs.counts]), most).astype(np.uint8)
-            order = np.argsort(cell)
-            cell, n = cell[order], n[order]
-            bounds = np.searchsorted(cell, np.arange((1 << bits - _BLOCK_BITS) + 1) << _BLOCK_BITS)
-            low = (cell & ((1 << _BLOCK_BITS) - 1)).astype(np.uint16)
-            cells = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 2), pa.py_buffer(low)])
-            counts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(n)])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(bounds) - 1)), cells.cast(pa.binary()), counts.cast(pa.binary())], ["block", "cells", "counts"])
+            found = [(_cells(shard.hashes, p.words, bits), p.counts) for p in PhraseIndex(shard.text, len(shard.hashes), max_words - 1).phrases()]
+            # One number holds a cell and a count, so that sorting keeps them together.
+            both = np.concatenate([cell << 8 | np.minimum(n, most) for cell, n in found])
+            both.sort()
+            cells, counts = both >> 8, both & 255
+            first = np.flatnonzero(np.diff(cells, prepend=-1))
+            counts = np.minimum(np.add.reduceat(counts, first), most).astype(np.uint8)
+            steps, step_bounds, bounds = pack_cells(cells[first], blocks)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(blocks)), _binary(steps, step_bounds), _binary(counts, bounds)], ["block", "steps", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, cells, counts in zip(batch["block"].to_pylist(), batch["cells"], batch["counts"]):
-                total = totals.setdefault(block, np.zeros(1 << _BLOCK_BITS, dtype=np.uint16))
-                more = np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), np.frombuffer(counts.as_buffer(), np.uint8), len(total))
-                np.minimum(total + more, most, out=total, casting="unsafe")
+            for block, steps, counts in zip(batch["block"].to_pylist(), batch["steps"], batch["counts"]):
+                total = totals.setdefault(block, np.zeros(1 << _BLOCK_BITS, dtype=np.uint8))
+                cells = unpack_cells(np.frombuffer(steps.as_buffer(), np.uint8))
+                total[cells] = np.minimum(total[cells].astype(np.int64) + np.frombuffer(counts.as_buffer(), np.uint8), most)
         found = [np.packbits(t >= most, bitorder="little").tobytes() for t in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(found, pa.binary())], ["block", "bits"])
 
-    counted = texts.mapInArrow(count, "block long, cells binary, counts binary").repartition("block")
+    counted = texts.mapInArrow(count, "block long, steps binary, counts binary").repartition("block")
     found = counted.mapInArrow(add, "block long, bits binary").toArrow()
-    out = np.zeros((1 << bits - _BLOCK_BITS, 1 << _BLOCK_BITS - 3), dtype=np.uint8)
-    for block, own in zip(found["block"].to_pylist(), found["bits"].to_pylist()):
-        out[block] = np.frombuffer(own, np.uint8)
+    out = np.zeros((blocks, 1 << _BLOCK_BITS - 3), dtype=np.uint8)
+    for block, own in zip(found["block"].to_pylist(), found["bits"]):
+        out[block] = np.frombuffer(own.as_buffer(), np.uint8)
     return out.ravel()
 
 
@@ -247,8 +281,9 @@ def count_phrases(documents: DataFrame, text: str = "text", lang: str = "lang",
     in its language.  The row with a null phrase has the number of all words."""
     texts = documents.select(F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang")).where("text is not null")
     size = texts.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
-    bits = min(max((size // 6).bit_length(), CELL_BITS[0]), CELL_BITS[1])
-    found = texts.sparkSession.sparkContext.broadcast(frequent_cells(texts, bits, min_count))
+    # About as many cells as words.
+    bits = min(max((size // 6).bit_length() - 1, CELL_BITS[0]), CELL_BITS[1])
+    found = texts.sparkSession.sparkContext.broadcast(frequent_cells(texts, bits, max_words, min_count))
 
     def rows(shard: Shard, phrases: Phrases) -> pa.RecordBatch:
         columns = [shard.spellings.take(pa.array(phrases.words[:, k])) for k in range(phrases.words.shape[1])]
@@ -257,24 +292,18 @@ def count_phrases(documents: DataFrame, text: str = "text", lang: str = "lang",
         return pa.RecordBatch.from_arrays([shard.languages.take(pa.array(phrases.words[:, 0])), phrase, n_words, pa.array(phrases.counts)], ["lang", "phrase", "n_words", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def frequent(shard: Shard, words: np.ndarray) -> np.ndarray:
-            cell = _cells(shard.hashes, words, bits)
-            return found.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1 == 1
-
         for shard in shards(batches):
+
+            def frequent(words: np.ndarray) -> np.ndarray:
+                cell = _cells(shard.hashes, words, bits)
+                return found.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1 == 1
+
             index = PhraseIndex(shard.text, len(shard.hashes), max_words - 1)
-            phrases = index.words()
-            all_words = pa.table({"lang": shard.languages.take(pa.array(phrases.words[:, 0])), "n": phrases.counts}).group_by("lang").aggregate([("n", "sum")])
-            none = len(all_words)
-            yield pa.RecordBatch.from_arrays(
-                [all_words["lang"].combine_chunks(), pa.nulls(none, pa.binary()), pa.array(np.zeros(none, np.int32)), all_words["n_sum"].combine_chunks()], ["lang", "phrase", "n_words", "n"]
-            )
-            phrases = phrases.only(frequent(shard, phrases.words))
-            yield rows(shard, phrases)
-            for length in range(2, max_words + 1):
-                # Pairs grow to the right, longer phrases to the left, where the pair is new.
-                phrases = index.extend_right(phrases) if length == 2 else index.extend_left(phrases)
-                phrases = phrases.only(frequent(shard, phrases.words[:, :2]))
+            words = index.words()
+            total = pa.table({"lang": shard.languages.take(pa.array(words.words[:, 0])), "n": words.counts}).group_by("lang").aggregate([("n", "sum")]).combine_chunks()
+            columns = [total["lang"], pa.nulls(len(total), pa.binary()), pa.array(np.zeros(len(total), np.int32)), total["n_sum"]]
+            yield from pa.table(columns, ["lang", "phrase", "n_words", "n"]).to_batches()
+            for phrases in index.phrases(frequent):
                 yield rows(shard, phrases)
 
     counted = texts.mapInArrow(count, "lang string, phrase binary, n_words int, n long")

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from eventide.llm import phrases
 
 
@@ -64,3 +66,11 @@ def test_small_shards_and_crowded_cells_change_nothing(spark, monkeypatch):
 def test_no_documents(spark):
     assert mined(spark, []) == set()
     assert mined(spark, [(None, None), ("", "en")]) == set()
+
+
+def test_packed_cells_come_back():
+    for cells in ([], [0], [65_535, 65_536], [3, 258, 300, 70_000, 262_143], range(0, 262_144, 7)):
+        steps, step_bounds, bounds = phrases.pack_cells(np.array(cells, dtype=np.int64), 4)
+        found = [(k << 16) + phrases.unpack_cells(steps[a:b]) for k, (a, b) in enumerate(zip(step_bounds[:-1], step_bounds[1:]))]
+        assert np.concatenate(found).tolist() == list(cells)
+        assert [len(x) for x in found] == np.diff(bounds).tolist()
