@@ -34,7 +34,7 @@ from eventide.llm.components import saved
 from eventide.llm.text import lower_ascii, mix, split_words, text_slices, word_hashes
 
 #: Words of one index, on average; a longer text is one shard of its own.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 3 << 19
 #: Least and most cells of the table of upper bounds, as powers of two.  With more
 #: words than cells, more phrases are counted that turn out to be rare.
 CELL_BITS = (16, 29)
@@ -179,10 +179,11 @@ def _read_words(batch: pa.RecordBatch, languages: dict[str, int]) -> Iterator[_W
             language = own[texts.first + words.owner]
             breaks = np.cumsum(_BREAKS[data])[words.starts]
             new_piece = (np.diff(breaks, prepend=-1) > 0) | (np.diff(words.owner, prepend=-1) > 0)
-            yield _Words(word_hashes(data, words) ^ salts[language], new_piece, language, words.starts, words.ends, data)
+            yield _Words(word_hashes(data, words) ^ salts[language], new_piece, language, words.starts.astype(np.int32), words.ends.astype(np.int32), data)
 
 
 def _as_shard(parts: list[_Words], languages: dict[str, int]) -> Shard:
+    """One shard of all ``parts``.  They are taken off the list, as they are large."""
     shift = np.cumsum([0, *(len(p.data) for p in parts[:-1])])
     starts, ends = (np.concatenate([p[k] + s for p, s in zip(parts, shift)]) for k in (3, 4))
     hashes, new_piece, language = (np.concatenate([p[k] for p in parts]) for k in range(3))
@@ -190,6 +191,7 @@ def _as_shard(parts: list[_Words], languages: dict[str, int]) -> Shard:
     text = np.zeros(len(ids) + np.count_nonzero(new_piece) + 1, dtype=np.int32)
     text[np.arange(len(ids)) + np.cumsum(new_piece)] = ids + 1
     raw = b"".join(p.data.tobytes() for p in parts)
+    parts.clear()
     spellings = [None, *(raw[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist()))]
     named = pa.array(list(languages), pa.string()).take(pa.array(np.append(0, language[sample])))
     return Shard(text, np.append(np.uint64(0), distinct), pa.array(spellings, pa.binary()), named)
@@ -202,7 +204,7 @@ def shards(batches: Iterator[pa.RecordBatch], limit: int = SHARD_WORDS) -> Itera
         for words in _read_words(batch, languages):
             if size and size + len(words.hashes) > limit:
                 yield _as_shard(parts, languages)
-                parts, size = [], 0
+                size = 0
             parts.append(words)
             size += len(words.hashes)
     if parts:
