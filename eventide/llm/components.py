@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,19 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def saved_meanwhile(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`saved`, for a large table that the steps inside the ``with`` block use up.
+    Its folder, made here, is removed at the end; keep what they compute before that."""
+    spark, folder = frame.sparkSession, run_folder(frame.sparkSession, "saved")
+    frame.write.option("compression", "zstd").parquet(folder)
+    try:
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every
     node that has a link.

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.components import connected_components, saved
+from eventide.llm.components import connected_components, saved, saved_meanwhile
 from eventide.llm.membership import perhaps_in
 from eventide.llm.text import Texts, lower_ascii, mix, split_words, text_slices, word_hashes
 
@@ -144,7 +144,7 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, cl
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(part.first, len(grams)), pa.array(grams, pa.binary())], ["id", "grams"])
 
     needed = documents.where(perhaps_in(ids, "id", F.col("id"))).join(ids.distinct(), "id", "left_semi")
-    grams = saved(needed.mapInArrow(sets, "id long, grams binary"))
+    grams = needed.mapInArrow(sets, "id long, grams binary")
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -155,9 +155,10 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, cl
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
-    left = grams.select(F.col("id").alias("a"), F.col("grams").alias("left"))
-    right = grams.select(F.col("id").alias("b"), F.col("grams").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    with saved_meanwhile(grams) as grams:
+        left = grams.select(F.col("id").alias("a"), F.col("grams").alias("left"))
+        right = grams.select(F.col("id").alias("b"), F.col("grams").alias("right"))
+        return saved(pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b"))
 
 
 def _may_link(percent: int) -> Column:
@@ -196,7 +197,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     picked = F.slice(F.array_sort(F.collect_set(F.struct(F.xxhash64("a", "other.a").alias("order"), F.col("other.a").alias("b")))), 1, _PARTNERS)
     pairs = some.groupBy("a").agg(picked.alias("picked")).select("a", F.explode("picked.b").alias("b"))
     pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = saved(verified(pairs, documents, size, percent, classes))
+    links = verified(pairs, documents, size, percent, classes)
     # Then all pairs that would join two classes.
     classed = held.join(connected_components(links).withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     other = classed.select("gram", F.struct("a", "n", *_SKETCH).alias("other"), F.col("component").alias("other_component"))
