@@ -8,33 +8,61 @@ together).  With no earlier event it is on time.
 ``M`` is a running maximum over the whole arrival order, which naively runs in
 one task.  It is computed as a parallel prefix scan instead:
 
-1. Identical rows are collapsed to one row with a copy count (a grouped
-   aggregate, combined map-side), so a burst of repeated landings never
-   reaches one task as raw rows; copies are expanded again at the end.
-2. Arrival time is cut into fine slices of equal width (at most
-   ``max_slices`` of them).  A histogram of the fine slices -- rows and
-   greatest event time per slice, a table bounded by ``max_slices`` rows -- is
-   scanned in order: its running maximum gives every fine slice the maximum of
-   all earlier slices, and its running row count groups consecutive fine
-   slices into window partitions of about ``rows_per_slice`` rows, so a burst
-   of arrivals is spread over several partitions.  The table is broadcast back.
-3. Inside a partition a window ordered by arrival gives the maximum of earlier
-   rows; a second window over the arrival key (same partitioning and order, no
-   new shuffle or sort) removes rows that arrived together with the current one.
+1. A small sample of arrival keys gives *borders* that cut the arrival order into
+   ranges of about equal size, however the arrivals are spread over time.
+2. Every border is a range of its own between its neighbours.  Its rows all arrived
+   together and need not see each other, so a key with a large share of the
+   rows (which the sample surely holds) is dealt over many tasks.
+3. The greatest event time of each range, a table of bounded size, gives by a running
+   maximum what every range has before it.
+4. The rows are shuffled once, by range.  There a window ordered by arrival gives the
+   maximum of earlier rows, and a second one over the arrival key (same shuffle and
+   sort) removes rows that arrived together with the current one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import floor_div
 from eventide.session import parallelism
 
 ARRIVAL_ORDER = ("received_at", "event_id")
 _LONG_MIN = -(2**63)
+#: Sampled rows for each range, and tasks that the rows of one border are dealt over.
+_SAMPLE = 32
+_DEALT = 64
+
+
+def _passed(borders: np.ndarray, key: Column) -> Column:
+    """How many of the sorted ``borders`` (pairs) lie at or below ``key``: a binary search."""
+    first, second = (F.lit(np.ascontiguousarray(borders[:, k])) for k in range(2))
+
+    def step(at: Column, size: Column) -> Column:
+        place = at + size - 1
+        own = F.struct(F.get(first, place), F.get(second, place))
+        return F.when(own <= key, at + size).otherwise(at)
+
+    sizes = [1 << k for k in reversed(range(len(borders).bit_length()))]
+    return F.aggregate(F.lit(sizes), F.lit(0), step)
+
+
+def arrival_ranges(events: DataFrame, arrival: Sequence[str], ranges: int, n: int) -> Column:
+    """The range of each row, ascending in arrival order.  Odd ones hold one arrival key."""
+    key = F.struct(F.unix_micros(arrival[0]), F.col(arrival[1]).cast("long"))
+    share = min(1.0, ranges * _SAMPLE / n)
+    sample = events.select(key.alias("key")).sample(fraction=share, seed=7).select("key.*").toArrow()
+    if not sample.num_rows:
+        return F.lit(0)
+    keys = np.column_stack([c.to_numpy() for c in sample.columns])
+    keys = keys[np.lexsort(keys.T[::-1])]
+    found = np.unique(keys[:: max(1, len(keys) // ranges)], axis=0)
+    passed = _passed(found, key)
+    own = F.struct(*[F.get(F.lit(np.ascontiguousarray(found[:, k])), passed - 1) for k in range(2)])
+    return F.when(own == key, 2 * passed - 1).otherwise(2 * passed)
 
 
 def with_prior_max(
@@ -43,61 +71,34 @@ def with_prior_max(
     arrival: Sequence[str] = ARRIVAL_ORDER,
     seed_ms: int | None = None,
     out_col: str = "prior_max_ms",
-    rows_per_slice: int = 2_000_000,
-    max_slices: int = 1_000_000,
-    min_slices: int | None = None,
+    rows_per_range: int = 1_000_000,
+    max_ranges: int = 20_000,
+    min_ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: greatest ``time_col`` among rows arriving strictly earlier.
 
     ``seed_ms`` is the maximum carried in from earlier input (a stream's
     previous micro-batches); it counts as arriving before every row here.
     """
-    arrival_ts = arrival[0]
-    stats = events.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.unix_micros(arrival_ts)).alias("lo"),
-        F.max(F.unix_micros(arrival_ts)).alias("hi"),
-    ).first()
-    seed = F.lit(seed_ms).cast("bigint")
-    if not stats or not stats["n"]:
-        return events.withColumn(out_col, seed)
-    if min_slices is None:
-        min_slices = 4 * parallelism(events.sparkSession)
-    n = stats["n"]
-    per_part = max(1, min(rows_per_slice, n // min_slices + 1))
-    fine = min(max_slices, max(min_slices, n // max(1, per_part // 16) + 1))
-    width = max(1, (stats["hi"] - stats["lo"]) // fine + 1)
-
-    cols = events.columns
-    distinct = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    sliced = distinct.withColumn("_fine", floor_div(F.unix_micros(arrival_ts) - F.lit(stats["lo"]), width))
-
-    # Counting ``_copies`` (never null) keeps this branch's de-duplication
-    # identical to the main branch's, so Spark reuses one shuffle for both.
-    hist = sliced.groupBy("_fine").agg(F.count("_copies").alias("_rows"), F.max(time_col).alias("_fine_max"))
-    earlier = Window.orderBy("_fine").rowsBetween(Window.unboundedPreceding, -1)
-    plan = hist.select(
-        "_fine",
-        F.max("_fine_max").over(earlier).alias("_before"),
-        F.call_function(
-            "div", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)), F.lit(per_part)
-        ).alias("_part"),
-    )
-    sliced = sliced.join(F.broadcast(plan), on="_fine", how="left")
-
-    in_part = Window.partitionBy("_part").orderBy(*arrival)
-    earlier_rows = in_part.rowsBetween(Window.unboundedPreceding, -1)
-    stepped = sliced.withColumn(
-        "_rows_before", F.coalesce(F.max(time_col).over(earlier_rows), F.lit(_LONG_MIN))
-    )
-    together = Window.partitionBy("_part", *arrival)
-    strict = F.min("_rows_before").over(together)
-    out = stepped.withColumn(
-        out_col,
-        F.greatest(F.col("_before"), F.when(strict != _LONG_MIN, strict), seed),
-    )
-    expanded = out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return expanded.select(*cols, out_col)
+    n = events.count()
+    if not n:
+        return events.withColumn(out_col, F.lit(seed_ms).cast("bigint"))
+    least = min_ranges or 4 * parallelism(events.sparkSession)
+    cut = events.withColumn("_range", arrival_ranges(events, arrival, min(max(n // rows_per_range, least), max_ranges), n))
+
+    greatest = cut.groupBy("_range").agg(F.max(time_col).alias("m")).toArrow()
+    places, seed = greatest["_range"].to_numpy(), _LONG_MIN if seed_ms is None else seed_ms
+    before = np.full(int(places.max()) + 2, seed, dtype=np.int64)
+    before[places + 1] = np.maximum(seed, greatest["m"].fill_null(_LONG_MIN).to_numpy())
+    before = np.maximum.accumulate(before)
+
+    dealt = F.when(F.col("_range") % 2 == 1, F.monotonically_increasing_id() % _DEALT).otherwise(0)
+    in_range = Window.partitionBy("_range", "_dealt").orderBy(*arrival)
+    earlier = F.max(time_col).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
+    together = Window.partitionBy("_range", "_dealt", *arrival)
+    stepped = cut.withColumn("_dealt", dealt).withColumn("_earlier", F.coalesce(earlier, F.lit(_LONG_MIN)))
+    known = F.greatest(F.min("_earlier").over(together), F.get(F.lit(before), F.col("_range")))
+    return stepped.withColumn(out_col, F.nullif(known, F.lit(_LONG_MIN))).select(*events.columns, out_col)
 
 
 def mark_late(

@@ -73,8 +73,10 @@ def trailing_totals(
     own = floor_div(t, bucket)
     reach = own + floor_div(F.pmod(t, F.lit(bucket)) + F.lit(length - 1), bucket)
     copied = per_ms.withColumn("_own", own).withColumn("_bucket", F.explode(F.sequence(own, reach)))
+    # Time from the bucket's start: a small number even at the ends of BIGINT.
+    copied = copied.withColumn("_at", F.pmod(t, F.lit(bucket)) - (F.col("_bucket") - F.col("_own")) * bucket)
 
-    ordered = Window.partitionBy(*by, "_bucket").orderBy(time_col)
+    ordered = Window.partitionBy(*by, "_bucket").orderBy("_at")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stepped = copied.select(
         "*",

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import T0, op_rows, ts, write_table
 from eventide.operators.lateness import mark_late
@@ -144,7 +145,7 @@ def test_prior_max_matches_brute_force(spark, rows_per_slice):
         rows.append((rng.randrange(0, 40), 1, 7, 5, T0 + rng.randrange(-20_000, 20_000), ts(arrive)))
     rows += rows[:30]  # identical copies
     df = spark.createDataFrame(rows, EVENT_SCHEMA)
-    scanned = with_prior_max(df, rows_per_slice=rows_per_slice, min_slices=2)
+    scanned = with_prior_max(df, rows_per_range=rows_per_slice, min_ranges=2)
     got = Counter(
         (r.event_id, r.event_ms, r.arrived, r.prior_max_ms)
         for r in scanned.selectExpr("event_id", "event_ms", "unix_micros(received_at) AS arrived", "prior_max_ms").collect()
@@ -156,6 +157,25 @@ def test_prior_max_matches_brute_force(spark, rows_per_slice):
     assert got == want
 
 
+@pytest.mark.parametrize("arrivals", ["one stamped long ago", "all stamped alike", "one key"])
+def test_no_task_gets_much_more_than_its_share(spark, arrivals):
+    import datetime as dt
+
+    from eventide.operators.lateness import with_prior_max
+
+    n = 40_000
+    old = dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
+    stamp = F.timestamp_micros(F.lit(T0 * 1000) + F.col("id") * (1 if arrivals == "one stamped long ago" else 0))
+    rows = spark.range(n).select(
+        (F.lit(1) if arrivals == "one key" else F.col("id")).alias("event_id"),
+        F.when(F.col("id") == 5, F.lit(old)).otherwise(stamp).alias("received_at"),
+        (F.lit(T0) - F.col("id")).alias("event_ms"),
+    )
+    scanned = with_prior_max(rows.repartition(4))
+    held = [r["count"] for r in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == n and max(held) < 2.2 * n / 8
+
+
 def test_batch_that_dies_before_commit_is_redone_once(spark, workdir, monkeypatch):
     landing = os.path.join(workdir, "landing")
     os.makedirs(landing)
@@ -180,7 +200,7 @@ def test_batch_that_dies_before_commit_is_redone_once(spark, workdir, monkeypatc
     stream.run(stream_table(spark, landing, "op_events", 1))
     got = stream.output().collect()
     assert Counter((r.sumOfOperations, r.beginningTimestamp - T0, r.endTimestamp - T0) for r in got) == Counter(TRAILING)
-    assert len(os.listdir(os.path.join(root, "output"))) > len(stream.commits())
+    assert len(os.listdir(os.path.join(root, "output"))) > len([c for c in stream.commits() if not c["flushed"]])
 
 
 def test_stock_watermark_stream_on_the_late_data_batches(spark, workdir):

@@ -37,15 +37,10 @@ def test_fixed_windows_are_partial_aggregates(spark, data_dir):
     assert "Window" not in plan and "SinglePartition" not in plan
 
 
-def test_lateness_broadcasts_only_the_bounded_slice_table(spark, data_dir):
+def test_lateness_shuffles_rows_once(spark, data_dir):
     plan = _plan(mark_late(_events(spark, data_dir), 1000))
-    assert plan.count("BroadcastExchange") == 1
-    # One single-partition step: the ordered scan over the slice histogram,
-    # directly above the histogram's aggregate.
-    assert plan.count("Exchange SinglePartition") == 1
-    below = plan.split("Exchange SinglePartition", 1)[1].split("\n")[1]
-    assert "HashAggregate(keys=[_fine" in below
-    assert "partial_count" in plan
+    assert plan.count("Exchange hashpartitioning(_range") == 1
+    assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
 def test_copies_collapse_map_side(spark, data_dir):
