@@ -47,6 +47,10 @@ FIB_REQUESTS = T.StructType(
     ]
 )
 
+FIB_RUNS = T.StructType(
+    [T.StructField("run_id", T.LongType()), T.StructField("master_id", T.StringType()), T.StructField("started_at", T.TimestampType())]
+)
+
 RAW_SENDERS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("source_id", T.LongType())])
 
 TABLES = {
@@ -55,6 +59,7 @@ TABLES = {
     "raw_tuples": RAW_TUPLES,
     "raw_senders": RAW_SENDERS,
     "fib_requests": FIB_REQUESTS,
+    "fib_runs": FIB_RUNS,
 }
 
 # The tuple a producer sends on the "operations" topic, as JSON text.

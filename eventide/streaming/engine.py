@@ -23,8 +23,9 @@ Every attempt writes fresh folders and nothing is ever deleted: readers use
 only committed attempts, one per batch, so an attempt that died half-way is
 ignored, and a batch Spark replays after it was committed is skipped.  A
 restart from the checkpoint therefore neither loses nor repeats rows.  When the
-input has ended, :meth:`ArrivalOrderStream.flush` emits what is still open
-(version ``<b>.flush``) and marks it emitted in a new state version.
+input pauses, :meth:`ArrivalOrderStream.flush` writes what is still open to
+``open/<b>.flush-<attempt>``.  Those rows count until more input arrives;
+``output`` holds final rows only, each once.
 """
 
 from __future__ import annotations
@@ -208,7 +209,7 @@ class ArrivalOrderStream:
         written = Observation(f"flush_{last['batch_id']}")
         self._write(
             emitted.observe(written, F.count(F.lit(1)).alias("rows")),
-            "output", version, attempt, self.step.output_format,
+            "open", version, attempt, self.step.output_format,
         )
         counts = {"input_rows": 0, "events": 0, "late_events": 0, "emitted_rows": written.get.get("rows", 0)}
         self._commit(version, attempt, last["batch_id"], last["max_event_ms"], True, counts)
@@ -229,24 +230,26 @@ class ArrivalOrderStream:
             self.flush()
         return None
 
-    def _committed(self, kind: str, schema: T.StructType, fmt: str, flushes: bool = True) -> DataFrame:
+    def _committed(self, kind: str, schema: T.StructType, fmt: str, with_open: bool = False) -> DataFrame:
         commits = self.commits()
-        paths = [
-            self._path(kind, c["version"], c["attempt"])
-            for c in commits
-            if not c["flushed"] or flushes and c is commits[-1]
-        ]
+        paths = [self._path(kind, c["version"], c["attempt"]) for c in commits if not c["flushed"]]
+        if with_open and commits and commits[-1]["flushed"]:
+            paths.append(self._path("open", commits[-1]["version"], commits[-1]["attempt"]))
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).format(fmt).load(paths)
 
     def output(self) -> DataFrame:
-        """Every row the stream has emitted (committed attempts only)."""
+        """Every final row, and those of windows that were open when the input paused."""
+        return self._committed("output", self.step.output_schema, self.step.output_format, with_open=True)
+
+    def final_output(self) -> DataFrame:
+        """Rows of closed windows only."""
         return self._committed("output", self.step.output_schema, self.step.output_format)
 
     def late(self, schema: T.StructType) -> DataFrame:
         """Every event the stream dropped as late, with its watermark."""
-        return self._committed("late", schema, "parquet", flushes=False)
+        return self._committed("late", schema, "parquet")
 
     def stage_counts(self) -> DataFrame:
         """Per-micro-batch stage counts, one row per committed batch or flush."""
