@@ -7,45 +7,25 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions.columns import day_of_instant
-from eventide.functions.json_tuples import STATUS_OK, VALUE_FIELD, tuple_status_col
+from eventide.functions.json_tuples import STATUS_OK, VALUE_FIELD, read_tuple_col, repaired_tuple_col
 from eventide.operators.trailing import trailing_event_summaries
 from eventide.schemas import SUMMARY
 from eventide.session import run_folder
 from eventide.sinks.files import read_json_lines, write_json_lines, write_table
 from eventide.sources.tables import read_table
 
-# Both tuple kinds as one explicit schema: whichever value member the topic uses.
-LANDED_TUPLE = T.StructType(
-    [
-        T.StructField("operation", T.IntegerType()),
-        T.StructField("randomInt", T.IntegerType()),
-        T.StructField("timestamp", T.LongType()),
-    ]
-)
-
 
 def classify(raw: DataFrame) -> DataFrame:
-    """Add ``status``: ``ok`` or the first rejection reason of the line."""
-    return raw.withColumn("status", tuple_status_col("topic", "body"))
+    """Add ``status`` (``ok`` or the first rejection reason of the line) and, for valid
+    lines, the typed ``value`` and ``event_ms``."""
+    return raw.withColumn("_read", read_tuple_col()).select("*", "_read.*").drop("_read")
 
 
 def typed_tuples(classified: DataFrame) -> DataFrame:
-    """Valid lines as typed tuples, the explicit schema applied to the text."""
-    ok = classified.where(F.col("status") == STATUS_OK)
-    parsed = ok.withColumn("_t", F.from_json("body", LANDED_TUPLE))
-    value = F.when(F.col("topic") == "operations", F.col("_t.operation")).when(
-        F.col("topic") == "random-ints", F.col("_t.randomInt")
-    )
-    return parsed.select(
-        "line_id",
-        "topic",
-        value.alias("value"),
-        F.col("_t.timestamp").alias("event_ms"),
-        "received_at",
-    )
+    """Valid lines as typed tuples."""
+    return classified.where(F.col("status") == STATUS_OK).select("line_id", "topic", "value", "event_ms", "received_at")
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -71,6 +51,23 @@ def quarantine_raw_tuples(
     return spark.read.parquet(out)
 
 
+def repair_quarantined_tuples(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tuples recovered from landed lines that were rejected for their form alone.
+
+    Repaired tuples are written to ``repaired``; the other rejected lines stay in
+    ``quarantine``, with their reason.
+    """
+    out = output_dir or run_folder(spark, "repair_quarantined_tuples")
+    judged = classify(read_table(spark, tables_dir, "raw_tuples")).where(F.col("status") != STATUS_OK)
+    judged = judged.drop("value", "event_ms").withColumn("repaired", repaired_tuple_col()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(judged.where("repaired is not null").select("line_id", "topic", "repaired.*", "received_at"), f"{out}/repaired")
+        write_table(rejected_lines(judged.where("repaired is null")), f"{out}/quarantine")
+    finally:
+        judged.unpersist()
+    return spark.read.parquet(f"{out}/repaired")
+
+
 def raw_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per UTC arrival day, topic and status (``ok`` or the reason)."""
     classified = classify(read_table(spark, tables_dir, "raw_tuples"))
@@ -124,6 +121,7 @@ __all__ = [
     "rejected_lines",
     "parse_raw_tuples",
     "quarantine_raw_tuples",
+    "repair_quarantined_tuples",
     "raw_quality_daily",
     "raw_tuples_quality_by_source",
     "raw_rolling_sum_alerts",

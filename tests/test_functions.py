@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
 
 from conftest import T0, ts, write_table
 from eventide.functions.fibonacci import fibonacci, fibonacci_label
-from eventide.functions.json_tuples import tuple_status
+from eventide.functions.json_tuples import repaired_tuple, tuple_status
 from eventide.plans import raw
 
 NBSP = " "
@@ -149,3 +150,60 @@ def test_rejected_share_per_producer(spark, workdir):
     write_table(workdir, "raw_senders", [{"line_id": i, "source_id": s} for i, s in [(1, 7), (2, 7), (3, 8), (4, None)]])
     got = {tuple(r) for r in raw.raw_tuples_quality_by_source(spark, workdir).collect()}
     assert got == {(7, 2, 1, 0.5), (8, 1, 0, 0.0), (None, 2, 1, 0.5)}
+
+
+# Rejected lines made up for the test, with the tuple that can be read from each.
+REPAIRS = [
+    ('{"operation":"42","timestamp":"1700000000000"}', (42, 1_700_000_000_000)),
+    ('{"operation":42.0,"timestamp":17e2}', (42, 1700)),
+    ('{"operation":4.2e1,"timestamp":5}', (42, 5)),
+    ('{"OPERATION":-0.0,"TimeStamp":5}', (0, 5)),
+    (f'{NBSP}{{{NBSP}"operation"{NBSP}: 7,"timestamp":5}}{NBSP}', (7, 5)),
+    ('{"operation":"7","timestamp":5,"x":1,"x":[2,{"operation":3}]}', (7, 5)),
+    ('{"operation":7,"timestamp":5,"x":1,"x":2}', (7, 5)),
+    ('{"operation":7,"timestamp":5}', None),  # valid as it is
+    ('{"operation":7,"Operation":7,"timestamp":5}', None),
+    ('{"operation":"7 ","timestamp":5}', None),
+    ('{"operation":" 7","timestamp":5}', None),
+    ('{"operation":"07","timestamp":5}', None),
+    ('{"operation":7.5,"timestamp":5}', None),
+    ('{"operation":1e999999999999,"timestamp":5}', None),
+    ('{"operation":1e-999999999999,"timestamp":5}', None),
+    ('{"operation":2147483648.0,"timestamp":5}', None),
+    ('{"operation":true,"timestamp":5}', None),
+    ('{"operation":null,"timestamp":5}', None),
+    ('{"operation":"7"}', None),
+    ('{"randomInt":"7","timestamp":5}', None),
+    ('{"operation":"7","timestamp":5', None),
+    ('["7"]', None),
+    ("", None),
+    (None, None),
+]
+
+
+@pytest.mark.parametrize(("body", "want"), REPAIRS)
+def test_repairs_of_rejected_lines(body, want):
+    assert repaired_tuple("operations", body) == want
+
+
+def test_one_parser_types_and_judges_lines(spark, workdir):
+    lines = [
+        f'{{"operation":70,"timestamp":{2**63 - 1}}}',
+        f'{{"operation":70,"timestamp":{-(2**63)}}}',
+        f'{{"operation":7,"timestamp":5,"x":{"9" * 1500}}}',
+        f'{{"operation":7,"timestamp":5,"x":{"[" * 1200}{"]" * 1200}}}',
+        *[body for body, _ in REPAIRS],
+    ]
+    rows = [{"line_id": k, "topic": "operations", "received_at": ts(T0), "body": body} for k, body in enumerate(lines)]
+    write_table(workdir, "raw_tuples", rows)
+    valid = {r.line_id: (r.value, r.event_ms) for r in raw.parse_raw_tuples(spark, workdir).collect()}
+    assert valid == {0: (70, 2**63 - 1), 1: (70, -(2**63)), 2: (7, 5), 3: (7, 5), 11: (7, 5), 12: (7, 5)}
+    out = os.path.join(workdir, "out")
+    repaired = {r.line_id: (r.value, r.event_ms) for r in raw.repair_quarantined_tuples(spark, workdir, out).collect()}
+    assert repaired == {k + 4: want for k, (_, want) in enumerate(REPAIRS) if want}
+    left = {r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert left | set(repaired) | set(valid) == set(range(len(lines))) and len(left) + len(repaired) + len(valid) == len(lines)
+    # Alerts reach both ends of BIGINT.
+    ends = raw.raw_rolling_sum_alerts(spark, workdir, os.path.join(workdir, "alerts")).collect()
+    least, most = -(2**63), 2**63 - 1
+    assert sorted(map(tuple, ends)) == [(21, 5, 5)] * 3 + [(70, least, least), (70, most, most)]
