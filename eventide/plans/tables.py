@@ -4,16 +4,22 @@ Each arrival day of the input is reduced to *partials*: sums, counts, least and
 greatest values by the table's key.  The partials of all days combine to the
 table, so a day can be applied again, in any order, without touching the others.
 A run compares every day's row count and checksum with the log and applies only
-days that are new or have changed, for example because more rows of them landed.
+days that are new or have changed.
 
-Every run writes to folders of its own; one small log entry per day then names
-the folder that counts.  A run that stops half-way leaves files that nothing
-reads, and the next run starts afresh.  Nothing is deleted.
+The rows of a day can land in several deliveries, which may repeat each other.  Its
+distinct rows are kept with their number of copies, and a delivery adds the rows and
+copies that were not there yet.  So days that land in parts, in any order, give the same
+table as days that land at once, and a repeated delivery changes nothing.
+
+Every run writes to folders of its own; one log entry then names, for each day, the
+run that counts.  A run that stops half-way leaves files that nothing reads, and the next
+run starts afresh.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,6 +28,7 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import day_of_instant, epoch_ms_to_timestamp, utc_day_of_ms
 from eventide.operators.filters import window_events
 from eventide.operators.fixed_windows import merge_partials, window_partials
+from eventide.operators.trailing import repeat_by_count
 from eventide.plans.delivery import quarantine_rows
 from eventide.schemas import OP_EVENTS
 from eventide.session import run_folder
@@ -70,23 +77,29 @@ def applied_days(spark: SparkSession, table_dir: str) -> dict[str, Row]:
     return {r["arrival_day"]: r for r in sorted(rows, key=lambda r: (r["turn"], r["run_id"]))}
 
 
-def apply_days(spark: SparkSession, table_dir: str, rows: DataFrame, outputs: dict[str, DataFrame]) -> dict[str, Row]:
-    """Write ``outputs`` (by name) of the arrival days that changed, and log them
-    day by day, oldest first.  ``rows`` and the outputs have an ``arrival_day``."""
+def apply_days(spark: SparkSession, table_dir: str, rows: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Merge ``rows`` (with an ``arrival_day``) into those held of each day, and write the
+    ``outputs`` of the days that changed, each computed from all rows of such a day."""
     done = applied_days(spark, table_dir)
     checksum = F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 31)))
-    found = rows.groupBy("arrival_day").agg(F.count("*").alias("n"), checksum.alias("checksum")).orderBy("arrival_day").collect()
+    found = rows.groupBy("arrival_day").agg(F.count("*").alias("n"), checksum.alias("checksum")).collect()
     changed = [r for r in found if r["arrival_day"] not in done or (done[r["arrival_day"]]["input_rows"], done[r["arrival_day"]]["checksum"]) != (r["n"], r["checksum"])]
     if not changed:
-        return done
+        return
     run_id, turn = uuid.uuid4().hex[:12], max([0, *(r["turn"] for r in done.values())]) + 1
-    days = [r["arrival_day"] for r in changed]
+    of_days = F.col("arrival_day").isin([r["arrival_day"] for r in changed])
+    landed = rows.where(of_days).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    held = landed
+    if any(r["arrival_day"] in done for r in changed):
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in landed.schema if f.name != "arrival_day")
+        earlier = read_days(spark, table_dir, "rows", fields).where(of_days).select(*landed.columns)
+        held = landed.union(earlier).groupBy(*rows.columns).agg(F.max("copies").alias("copies"))
+    write_table(held.withColumn("run_id", F.lit(run_id)), f"{table_dir}/rows/{run_id}")
+    held = repeat_by_count(spark.read.schema(held.schema).parquet(f"{table_dir}/rows/{run_id}"), "copies").drop("copies")
     for name, output in outputs.items():
-        write_table(output.where(F.col("arrival_day").isin(days)).withColumn("run_id", F.lit(run_id)), f"{table_dir}/{name}/{run_id}")
-    for r in changed:
-        entry = spark.createDataFrame([(r["arrival_day"], run_id, turn, r["n"], r["checksum"])], APPLIED_DAYS)
-        write_table(entry.coalesce(1), f"{table_dir}/_log/{run_id}-{r['arrival_day']}")
-    return applied_days(spark, table_dir)
+        write_table(output(held).withColumn("run_id", F.lit(run_id)), f"{table_dir}/{name}/{run_id}")
+    entries = spark.createDataFrame([(r["arrival_day"], run_id, turn, r["n"], r["checksum"]) for r in changed], APPLIED_DAYS)
+    write_table(entries.coalesce(1), f"{table_dir}/_log/{run_id}")
 
 
 def read_days(spark: SparkSession, table_dir: str, name: str, schema: str) -> DataFrame:
@@ -107,22 +120,26 @@ def ingest_operations(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Clean operations table from op_events, one row per event, partitioned by
     event day; rows with a null operation or event time go to quarantine.
 
-    ``op_events`` holds all rows of every arrival day that it mentions; days it
-    no longer mentions stay in the table.  A run over unchanged input gives
-    the same table.
+    With the ``output_dir`` of earlier runs, the rows of ``op_events`` are merged into
+    the table.  A run over input that it has seen before gives the same table.
     """
     out = output_dir or run_folder(spark, "ingest_operations")
     ops = read_table(spark, tables_dir, "op_events")
     by_day = ops.withColumn("arrival_day", day_of_instant("received_at").cast("string"))
-    clean = by_day.where(F.col("operation").isNotNull() & F.col("event_ms").isNotNull())
-    partials = clean.groupBy("arrival_day", "event_id").agg(
-        F.max("source_id").alias("source_id"),
-        F.max("operation").alias("operation"),
-        F.max("event_ms").alias("event_ms"),
-        F.min("received_at").alias("first_received_at"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-    rejected = quarantine_rows(ops).withColumn("arrival_day", day_of_instant("received_at").cast("string"))
+
+    def partials(rows: DataFrame) -> DataFrame:
+        clean = rows.where(F.col("operation").isNotNull() & F.col("event_ms").isNotNull())
+        return clean.groupBy("arrival_day", "event_id").agg(
+            F.max("source_id").alias("source_id"),
+            F.max("operation").alias("operation"),
+            F.max("event_ms").alias("event_ms"),
+            F.min("received_at").alias("first_received_at"),
+            F.count(F.lit(1)).alias("deliveries"),
+        )
+
+    def rejected(rows: DataFrame) -> DataFrame:
+        return quarantine_rows(rows).withColumn("arrival_day", day_of_instant("received_at").cast("string"))
+
     apply_days(spark, out, by_day, {"partials": partials, "quarantine": rejected})
     merged = read_days(spark, out, "partials", _PARTIAL_OPERATIONS).groupBy("event_id").agg(
         F.max("source_id").alias("source_id"),
@@ -144,12 +161,11 @@ def operations_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def tumbling_summary_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None, length_ms: int = 60_000) -> DataFrame:
-    """Per-source one-minute summaries kept current as arrival days land: each
-    day's window partials replace those it had before, and all days' combine."""
+    """Per-source one-minute summaries kept current as arrival days land: a day's
+    window partials are computed again from all its rows, and all days' combine."""
     out = f"{output_dir or run_folder(spark, 'tumbling_summary_upsert')}/summary"
     by_day = read_table(spark, tables_dir, "op_events").withColumn("arrival_day", day_of_instant("received_at").cast("string"))
-    partials = window_partials(window_events(by_day), length_ms, by=("arrival_day", "source_id"))
-    apply_days(spark, out, by_day, {"partials": partials})
+    apply_days(spark, out, by_day, {"partials": lambda rows: window_partials(window_events(rows), length_ms, by=("arrival_day", "source_id"))})
     columns = ["source_id", "window_start", "sumOfOperations", "beginningTimestamp", "endTimestamp"]
     held = read_days(spark, out, "partials", ", ".join(f"{c} bigint" for c in columns))
     return merge_partials(held.select(*columns), by=("source_id",)).select(*columns)

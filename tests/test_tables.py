@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from conftest import T0, op_rows, write_table
 from eventide.plans import tables, windows
 
@@ -74,3 +75,18 @@ def test_empty_and_all_rejected_input_give_an_empty_table(spark, workdir):
         out = os.path.join(folder, "out")
         assert tables.ingest_operations(spark, folder, output_dir=out).count() == 0
         assert tables.operations_quarantine(spark, out).count() == len(rows)
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0), (0, 1, 0, 1)])
+def test_a_day_that_lands_in_parts_equals_one_that_lands_at_once(spark, workdir, order):
+    rows = op_rows([(5, T0), (7, T0 + 10), (None, T0), (9, T0 + 61_000), (4, T0 + 61_001)])
+    rows.append(dict(rows[4]))
+    parts = [os.path.join(workdir, x) for x in ("a", "b", "all")]
+    for folder, own in zip(parts, (rows[:3], rows[3:], rows)):
+        os.makedirs(folder)
+        write_table(folder, "op_events", own)
+    for job in (tables.ingest_operations, tables.tumbling_summary_upsert):
+        out = os.path.join(workdir, job.__name__)
+        landed = [job(spark, parts[k], output_dir=out) for k in order][-1]
+        assert Counter(map(tuple, landed.collect())) == Counter(map(tuple, job(spark, parts[2]).collect()))
+    assert tables.operations_quarantine(spark, os.path.join(workdir, "ingest_operations")).count() == 1
