@@ -206,4 +206,4 @@ def test_one_parser_types_and_judges_lines(spark, workdir):
     # Alerts reach both ends of BIGINT.
     ends = raw.raw_rolling_sum_alerts(spark, workdir, os.path.join(workdir, "alerts")).collect()
     least, most = -(2**63), 2**63 - 1
-    assert sorted(map(tuple, ends)) == [(21, 5, 5)] * 3 + [(70, least, least), (70, most, most)]
+    assert sorted(map(tuple, ends)) == [(28, 5, 5)] * 4 + [(70, least, least), (70, most, most)]
