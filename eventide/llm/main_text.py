@@ -3,16 +3,18 @@
 Pages of one host share menus, notices and footers word for word.  The pages of
 a host are put in the order of their URL paths, and each is compared with the
 nearest on either side that is not a copy of it.  The lines of both are aligned
-by their longest common subsequence, and shared lines are deleted, wherever they
-stand.  Pages are copies if their articles, or else all their lines outside
+by their longest common subsequence, and shared lines are deleted.  Stories of a site can
+share a sentence, too, so lines of a marked article only go from its start or end, and only
+labels: lines that do not close like a sentence and that all neighbours have.  Pages are copies if their articles, or else all their lines outside
 marked boilerplate, are the same; a neighbour that holds all the text of a page
 counts as a copy too.  Markup only decides about lines that no neighbour shares:
-those in elements that by their name or class are not part of the text go.
+those in elements that by their name or class are not part of the text go, unless most of
+the page stands in such a class.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by newlines in page order.  Null, empty and unparsable
-pages, and pages without text, give the empty text.  A page without a neighbour
-loses nothing to the comparison.
+pages, and pages without text, give the empty text.  A page without a neighbour, or without a
+host in its URL, loses nothing to the comparison.
 """
 
 from __future__ import annotations
@@ -34,23 +36,28 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _OUTSIDE = frozenset("nav footer aside form menu dialog button".split())
 _ASIDE = ("nav", "footer", "aside", "menu", "dialog")
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:[\"'](?:[^\"'>]*\s)?)?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?=[\s\"'>]|\Z)", re.I)
+#: A class, id or role that has one of these words, alone or with others joined by hyphens.
+_NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:[\"'](?:[^\"'>]*\s)?)?(?:\w+-)*(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?=[\s\"'>-]|\Z)", re.I)
 #: Elements that may be left open, with those whose start ends them; None stands for any block.
 _ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 PAGE, ARTICLE, BOILERPLATE = 0, 1, 2
+_SENTENCE = r"[.!?\x{2026}\x{3002}\x{FF01}\x{FF1F}]\P{L}*$"
 
 
 def page_lines(page: str) -> list[tuple[str, int]]:
     """The blocks of text of a page, each with where it stands."""
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, tuple[int, ...]]] = []
     parts: list[str] = []
-    stack: list[tuple[str, int]] = [("", PAGE)]  # open elements, and where their text stands
+    # Open elements, where their text stands, and the named elements around it.
+    stack: list[tuple[str, int, tuple[int, ...]]] = [("", PAGE, ())]
+    held: Counter[int] = Counter()  # length of the text in each named element
     count: Counter[str] = Counter()
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            lines.append((text, stack[-1][1]))
+            lines.append((text, *stack[-1][1:]))
+            held.update(dict.fromkeys(stack[-1][2], len(text)))
         parts.clear()
 
     def close() -> None:
@@ -77,16 +84,19 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             close()
         if name == "hr":
             continue
-        place = stack[-1][1]
+        _, place, within = stack[-1]
         if name == "main" or name == "article" and not any(count[x] for x in _ASIDE):
-            place = ARTICLE
-        elif name in _OUTSIDE or name == "header" and place != ARTICLE or named and name not in ("body", "html", "article"):
+            place, within = ARTICLE, ()
+        elif name in _OUTSIDE or name == "header" and place != ARTICLE:
             place = BOILERPLATE
-        stack.append((name, place))
+        elif named and name not in ("body", "html", "article"):
+            within = (*within, found.start())
+        stack.append((name, place, within))
         count[name] += 1
     parts.append(page[at:])
     end_block()
-    return lines
+    half = sum(len(text) for text, _, _ in lines) / 2
+    return [(text, BOILERPLATE if any(held[k] <= half for k in within) else place) for text, place, within in lines]
 
 
 def shared_lines(own: list[int], other: list[int]) -> set[int]:
@@ -115,20 +125,22 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     return found
 
 
-def keep_lines(places: list[int], own: list[int], others: list[list[int]]) -> list[int]:
+def keep_lines(places: list[int], sentences: list[bool], own: list[int], others: list[list[int]]) -> list[int]:
     """The lines of the main text, given the lines of the neighbours."""
     kept = [k for k, place in enumerate(places) if place != BOILERPLATE]
-    for other in others:
-        shared = shared_lines(own, other)
-        kept = [k for k in kept if k not in shared] or kept
-    return kept
+    shared = [shared_lines(own, other) for other in others]
+    for some in shared:
+        kept = [k for k in kept if k not in some or places[k] == ARTICLE] or kept
+    # The stretch of the article between its first and last line that is its own.
+    told = [k for k in kept if places[k] == ARTICLE and (sentences[k] or not shared or any(k not in some for some in shared))]
+    return [k for k in kept if places[k] != ARTICLE or not told or told[0] <= k <= told[-1]]
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
     """``host``, ``print`` and ``others``, the codes of the pages before and after
     each page of a host; copies count as one page."""
     first = F.min(F.struct("path", "key", "codes")).alias("first")
-    ranges = pages.groupBy("host", "print").agg(first).select("host", "first.path", "first.key", "print", "first.codes").repartitionByRange("host", "path", "key")
+    ranges = pages.where("host != ''").groupBy("host", "print").agg(first).select("host", "first.path", "first.key", "print", "first.codes").repartitionByRange("host", "path", "key")
     row = F.struct("host", "path", "key", "print", "codes")
     rows = saved(ranges.select(F.spark_partition_id().alias("part"), row.alias("row")))
     # Each range also gets the last page of the range before it and the first of the next.
@@ -155,9 +167,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
                 yield pa.StructArray.from_arrays([lines, pa.array([[w for _, w in x] for x in found], pa.list_(pa.int32()))], ["lines", "places"])
 
     @F.arrow_udf("array<int>")
-    def choose(places: pa.Array, own: pa.Array, others: pa.Array) -> pa.Array:
-        rows = zip(places.to_pylist(), own.to_pylist(), others.to_pylist())
-        return pa.array([keep_lines(p or [], a or [], b or []) for p, a, b in rows], pa.list_(pa.int32()))
+    def choose(places: pa.Array, sentences: pa.Array, own: pa.Array, others: pa.Array) -> pa.Array:
+        rows = zip(places.to_pylist(), sentences.to_pylist(), own.to_pylist(), others.to_pylist())
+        return pa.array([keep_lines(p, s, a, b or []) for p, s, a, b in rows], pa.list_(pa.int32()))
 
     address = F.lower(F.coalesce(F.col(url), F.lit("")))
     host = F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
@@ -167,6 +179,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     lines = lines.withColumn("codes", F.transform("lines", lambda line: F.xxhash64(line)))
     wanted = F.when(F.array_contains("places", ARTICLE), ARTICLE).otherwise(PAGE)
     lines = lines.withColumn("wanted", wanted).withColumn("print", F.xxhash64(F.filter("codes", lambda _, k: F.get("places", k) == F.col("wanted")))).drop("wanted")
-    chosen = lines.drop("path").join(_neighbours(lines), ["host", "print"], "left").withColumn("chosen", choose("places", "codes", "others"))
+    sentences = F.transform("lines", lambda line: line.rlike(_SENTENCE))
+    chosen = lines.drop("path").join(_neighbours(lines), ["host", "print"], "left").withColumn("chosen", choose("places", sentences, "codes", "others"))
     text = F.array_join(F.transform("chosen", lambda k: F.get("lines", k)), "\n")
     return chosen.select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text"))
