@@ -12,8 +12,9 @@ cover enough of the item are tiled.  The benchmark is sent out in blocks of
 bounded size, with one pass over the texts for each.
 
 Words are runs of letters and digits; case A-Z, punctuation and spacing do not
-count.  Items of fewer than ``least`` words are left out, as they could be
-found by chance; null and empty texts leak nothing.
+count.  In scripts that put no spaces between words, every character is a word.  An item
+of fewer than ``least`` words is leaked by a text that holds all of it in one run.  Null
+and empty texts leak nothing, and items without words are leaked by nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.text import PUNCTUATION, lower_ascii, mix, split_words, text_slices, word_hashes
+from eventide.llm.text import PUNCTUATION, Texts, Words, lower_ascii, mix, split_words, text_slices, word_hashes
 
 LEAST_WORDS = 5
 COVERAGE = 0.5
@@ -87,8 +88,34 @@ def tile(item: list[int], text: list[int], least: int) -> list[tuple[int, int, i
             length = max(least, length // 2)
 
 
+#: Scripts without spaces between words, as first and last code point of each range:
+#: Thai and Lao, Myanmar, Khmer, kana to the unified ideographs, and their extensions.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x312F), (0x3400, 0x9FFF), (0x20000, 0x3FFFF)]
+
+
+def split_terms(texts: Texts) -> Words:
+    """Words, and single characters of scripts that put no spaces between words."""
+    words, data = split_words(texts, PUNCTUATION), texts.data
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return words
+    four = data[lead] >= 0xF0
+    bytes_of = data[np.minimum(lead[:, None] + np.arange(4), len(data) - 1)].astype(np.int64) & 0x3F
+    point = ((bytes_of[:, 0] & 0x0F) << 12) | (bytes_of[:, 1] << 6) | bytes_of[:, 2]
+    point = np.where(four, ((bytes_of[:, 0] & 0x07) << 18) | (bytes_of[:, 1] << 12) | (bytes_of[:, 2] << 6) | bytes_of[:, 3], point)
+    own = np.any([(point >= a) & (point <= b) for a, b in _UNSPACED], axis=0)
+    cuts = np.union1d(lead[own], (lead + 3 + four)[own])
+    word = np.searchsorted(words.starts, cuts, side="right") - 1
+    cuts = cuts[(word >= 0) & (cuts > words.starts[word]) & (cuts < words.ends[word])]
+    starts, ends = np.sort(np.concatenate([words.starts, cuts])), np.sort(np.concatenate([words.ends, cuts]))
+    return Words(starts, ends, np.searchsorted(texts.ends, starts, side="right"))
+
+
 class Seeds(NamedTuple):
-    """Seeds of some items, sorted: hash, the item and the word where it starts."""
+    """Seeds of some items, sorted: hash, the item and the word where it starts.
+    ``size``: words of a seed."""
+
+    size: int
 
     hashes: np.ndarray
     item: np.ndarray
@@ -105,35 +132,38 @@ def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
     return gram
 
 
-def index_items(ids: list[int], texts: pa.Array, least: int) -> Seeds:
-    kept, words, hashes, item, at = [], [], [], [], []
+def index_items(ids: list[int], texts: pa.Array, least: int) -> list[Seeds]:
+    """Seeds of all items: of ``least`` words, and for shorter items of all their words."""
+    items: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
     for part in text_slices(texts):
-        found = split_words(part, PUNCTUATION)
+        found = split_terms(part)
         codes = word_hashes(lower_ascii(part.data), found)
         bounds = np.searchsorted(found.owner, np.arange(len(part.starts) + 1))
         for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if b - a >= least:
-                hashes.append(_grams(codes[a:b], least)[: b - a - least + 1])
-                item.append(np.full(len(hashes[-1]), len(kept)))
-                at.append(np.arange(len(hashes[-1])))
-                kept.append(ids[part.first + k])
-                words.append(codes[a:b])
-    flat = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+            if b > a:
+                items[min(b - a, least)].append((ids[part.first + k], codes[a:b]))
+    return [_seeds_of(int(size), own) for size, own in items.items()]
+
+
+def _seeds_of(size: int, items: list[tuple[int, np.ndarray]]) -> Seeds:
+    counts = [len(words) - size + 1 for _, words in items]
+    flat = np.concatenate([_grams(words, size)[:n] for (_, words), n in zip(items, counts)])
     order = np.argsort(flat, kind="stable")
     table = np.zeros(1 << _TABLE_BITS, dtype=bool)
     table[(flat >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)] = True
-    pick = lambda parts: np.concatenate(parts)[order] if parts else np.zeros(0, np.int64)
-    return Seeds(flat[order], pick(item), pick(at), kept, words, table)
+    item, at = np.repeat(np.arange(len(items)), counts), np.concatenate([np.arange(n) for n in counts])
+    return Seeds(size, flat[order], item[order], at[order], [i for i, _ in items], [words for _, words in items], table)
 
 
 def _covered(starts: np.ndarray, length: int) -> np.ndarray:
     return np.unique(starts[:, None] + np.arange(length))
 
 
-def leaks_of(seeds: Seeds, texts: pa.Array, least: int, coverage: float) -> Iterator[tuple[int, int, float, int, int, int]]:
+def leaks_of(seeds: Seeds, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, float, int, int, int]]:
     """Text number, item id, coverage, tiles, first and last byte of the tiles."""
+    least = seeds.size
     for part in text_slices(texts):
-        words = split_words(part, PUNCTUATION)
+        words = split_terms(part)
         if len(words.starts) < least:
             continue
         codes = word_hashes(lower_ascii(part.data), words)
@@ -168,7 +198,8 @@ def leaks_of(seeds: Seeds, texts: pa.Array, least: int, coverage: float) -> Iter
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text", least: int = LEAST_WORDS, coverage: float = COVERAGE) -> DataFrame:
     """One row for each text and item that it leaks: ``key``, ``item_id``,
-    ``coverage``, ``n_tiles``, and the bytes ``[start, end)`` that hold the tiles."""
+    ``coverage``, ``n_tiles``, and the bytes ``[start, end)`` that hold the tiles.  Keys of
+    texts and items are integers."""
     spark = documents.sparkSession
     texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_key).cast("long").alias("id"), F.col(item_text).alias("text")).where("text is not null")
@@ -182,7 +213,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = list(zip(*leaks_of(seeds.value, batch["text"], least, coverage)))
+                found = list(zip(*(leak for own in seeds.value for leak in leaks_of(own, batch["text"], coverage))))
                 if found:
                     kinds = [pa.int64(), pa.float64(), pa.int32(), pa.int64(), pa.int64()]
                     columns = [batch["key"].take(pa.array(found[0])), *map(pa.array, found[1:], kinds)]
