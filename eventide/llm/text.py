@@ -8,6 +8,7 @@ a text), since the arrays that describe a slice take many times its size.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +30,17 @@ _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np
 _powers: dict[int, np.ndarray] = {}
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system.  Spark reuses its Python workers, and without this
+    each keeps the most that any earlier task took."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 class Texts(NamedTuple):
     """Consecutive texts: ``data[starts[i]:ends[i]]`` are the UTF-8 bytes of
     text ``first + i`` of the column; a null text has no bytes."""
@@ -62,6 +74,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         own = offsets[at : to + 1] - offsets[at]
         yield Texts(at, data[offsets[at] : offsets[to]], own[:-1], own[1:])
         at = to
+    give_back_memory()
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
