@@ -34,7 +34,7 @@ from eventide.llm.components import saved
 from eventide.llm.text import lower_ascii, mix, split_words, text_slices, word_hashes
 
 #: Words of one index, on average; a longer text is one shard of its own.
-SHARD_WORDS = 3 << 19
+SHARD_WORDS = 1 << 20
 #: Least and most cells of the table of upper bounds, as powers of two.  With more
 #: words than cells, more phrases are counted that turn out to be rare.
 CELL_BITS = (16, 29)
