@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from eventide.functions.columns import MS_PER_DAY, floor_div, floor_to
 from eventide.functions.summary_json import summary_json
 from eventide.operators.filters import project, window_events
+from eventide.operators.top_source import top_of_windows
 from eventide.operators.trailing import (
     millisecond_totals,
     repeat_by_count,
@@ -119,6 +120,17 @@ UNION ALL SELECT 'windows', (SELECT count(*) FROM w)::BIGINT
 UNION ALL SELECT 'alerts', (SELECT count(*) FROM w WHERE s > 10)::BIGINT
 """
 
+ALERT_TOP_SOURCE_SQL = """
+WITH ev AS (SELECT source_id, operation, event_ms FROM op_events WHERE operation > 0 AND event_ms IS NOT NULL),
+alerts AS (SELECT DISTINCT * FROM (""" + ROLLING_SUM_ALERTS_SQL + """)),
+shares AS (SELECT endTimestamp, source_id, sum(operation)::BIGINT AS own_sum
+           FROM alerts JOIN ev ON event_ms BETWEEN endTimestamp - 4999 AND endTimestamp GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY endTimestamp ORDER BY own_sum DESC, source_id) AS place,
+                  count(*) OVER (PARTITION BY endTimestamp) AS sources FROM shares)
+SELECT endTimestamp, beginningTimestamp, sumOfOperations, sources, source_id AS top_source_id, own_sum AS top_sum
+FROM alerts JOIN ranked USING (endTimestamp) WHERE place = 1
+"""
+
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_events(read_table(spark, tables_dir, "op_events"))
@@ -177,6 +189,20 @@ def rolling_sum_alerts_once(
     return summary.where(F.col("sumOfOperations") > threshold)
 
 
+def alert_top_source(
+    spark: SparkSession, tables_dir: str, length_ms: int = WINDOW_MS, threshold: int = THRESHOLD
+) -> DataFrame:
+    """Each distinct alert with the number of sources behind it and the one that
+    contributed most, so that whoever gets the alert knows where to look."""
+    events = _events(spark, tables_dir)
+    alerts = trailing_totals(millisecond_totals(events), length_ms).where(F.col("sumOfOperations") > threshold)
+    named = top_of_windows(alerts.select("endTimestamp", "beginningTimestamp", "sumOfOperations"), events, length_ms)
+    return named.select(
+        "endTimestamp", "beginningTimestamp", "sumOfOperations",
+        F.col("keys").alias("sources"), F.col("top_key").alias("top_source_id"), "top_sum",
+    )
+
+
 def trailing_summary_all(spark: SparkSession, tables_dir: str, length_ms: int = WINDOW_MS) -> DataFrame:
     """Every positive event with its trailing 5 s summary over all sources."""
     return trailing_summary(_events(spark, tables_dir), length_ms, keep=("event_id", "attempt"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import day_of_instant
-from eventide.functions.json_tuples import STATUS_OK, VALUE_FIELD, read_tuple_col, repaired_tuple_col
+from eventide.functions.json_tuples import STATUS_OK, VALUE_FIELD, member_types_col, read_tuple_col, repaired_tuple_col
 from eventide.operators.trailing import trailing_event_summaries
 from eventide.schemas import SUMMARY
 from eventide.session import run_folder
@@ -126,3 +126,15 @@ __all__ = [
     "raw_tuples_quality_by_source",
     "raw_rolling_sum_alerts",
 ]
+
+
+def raw_tuples_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which members landed JSON objects hold, with which types of values, on how many
+    lines, and when each first and last arrived.  A new row, or one that ends, shows that a
+    producer changed its format; lines invalid for their topic count too."""
+    lines = read_table(spark, tables_dir, "raw_tuples").select("topic", "received_at", member_types_col().alias("found"))
+    return lines.select("topic", "received_at", F.inline("found")).groupBy("topic", "member", "type").agg(
+        F.count("*").alias("lines"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
