@@ -76,6 +76,7 @@ def top_of_windows(
     leaders = _blocks(_steps(events, length_ms, key, time_col, value_col, slot_ms), sizes).groupBy("slot", "size", "block").agg(best, F.count("*").alias("keys"))
     moments = windows.select(F.col(end_col).alias("end"), *_slot_of(F.col(end_col), slot_ms)).withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(sizes - 1))))
     moments = moments.select("end", "slot", "size", F.call_function("shiftright", F.col("at"), F.col("size")).alias("block"))
-    found = moments.join(leaders, ["slot", "size", "block"]).groupBy("end").agg(F.max("best").alias("best"), F.sum("keys").alias("keys"))
+    # Both sides are far larger than the files they come from, by which Spark would choose to broadcast them.
+    found = moments.join(leaders.hint("merge"), ["slot", "size", "block"]).groupBy("end").agg(F.max("best").alias("best"), F.sum("keys").alias("keys"))
     top = found.select(F.col("end").alias(end_col), "keys", F.bitwise_not(F.col("best.last")).alias("top_key"), F.col("best.total").alias("top_sum"))
-    return windows.join(top, end_col)
+    return windows.join(top.hint("merge"), end_col)
