@@ -27,7 +27,7 @@ from eventide.sources.tables import stream_table
 RANDOM_INT_FEED_SQL = "SELECT event_id, random_int, event_ms FROM int_events"
 
 
-def _drain(query) -> None:
+def drain(query) -> None:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -45,7 +45,7 @@ def random_int_feed(spark: SparkSession, tables_dir: str, root: str | None = Non
         .trigger(availableNow=True)
         .start()
     )
-    _drain(query)
+    drain(query)
     return spark.read.schema(feed.schema).parquet(f"{root}/output")
 
 
@@ -67,7 +67,7 @@ def fibonacci_replies_stream(spark: SparkSession, tables_dir: str, root: str | N
         .trigger(availableNow=True)
         .start()
     )
-    _drain(query)
+    drain(query)
     return spark.read.schema(replies.schema).parquet(f"{root}/output")
 
 
@@ -81,7 +81,7 @@ class _RawIngest:
 
     def __init__(self, spark: SparkSession, root: str, fresh: bool):
         self.root = root
-        self.done = {} if fresh else _committed_attempts(spark, root)
+        self.done = {} if fresh else committed_attempts(spark, root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -99,7 +99,7 @@ class _RawIngest:
         self.done[batch_id] = attempt
 
 
-def _committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     try:
         rows = (
             spark.read.schema(_INGEST_COMMIT)
@@ -117,8 +117,8 @@ def _committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     return first
 
 
-def _read_committed(spark: SparkSession, root: str, kind: str, schema, done: dict | None = None) -> DataFrame:
-    attempts = _committed_attempts(spark, root) if done is None else done
+def read_committed(spark: SparkSession, root: str, kind: str, schema, done: dict | None = None) -> DataFrame:
+    attempts = committed_attempts(spark, root) if done is None else done
     paths = [f"{root}/{kind}/{a}" for a in attempts.values()]
     if not paths:
         return spark.createDataFrame([], schema)
@@ -138,15 +138,15 @@ def raw_tuples_stream_ingest(spark: SparkSession, tables_dir: str, root: str | N
         .trigger(availableNow=True)
         .start()
     )
-    _drain(query)
+    drain(query)
     schema = typed_tuples(classify(spark.createDataFrame([], lines.schema))).schema
-    return _read_committed(spark, root, "tuples", schema, ingest.done)
+    return read_committed(spark, root, "tuples", schema, ingest.done)
 
 
 def raw_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine table written by :func:`raw_tuples_stream_ingest`."""
     schema = rejected_lines(classify(spark.createDataFrame([], RAW_TUPLES))).schema
-    return _read_committed(spark, root, "quarantine", schema)
+    return read_committed(spark, root, "quarantine", schema)
 
 
 class _FirstRows:
@@ -157,10 +157,10 @@ class _FirstRows:
 
     def __init__(self, spark: SparkSession, root: str, rows: int, order_by, schema, fresh: bool):
         self.root, self.rows, self.order_by, self.schema = root, rows, list(order_by), schema
-        self.done = {} if fresh else _committed_attempts(spark, root)
+        self.done = {} if fresh else committed_attempts(spark, root)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return _read_committed(spark, self.root, "top", self.schema, dict(sorted(self.done.items())[-1:]))
+        return read_committed(spark, self.root, "top", self.schema, dict(sorted(self.done.items())[-1:]))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -193,5 +193,5 @@ def stream_preview(
         .trigger(availableNow=True)
         .start()
     )
-    _drain(query)
+    drain(query)
     return preview(keeper.current(spark), rows, order_by)
