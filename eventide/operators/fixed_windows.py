@@ -8,6 +8,7 @@ costs one combined row per task before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -46,12 +47,21 @@ def window_partials(
     time_col: str = "event_ms",
     value_col: str = "operation",
 ) -> DataFrame:
-    """Per (``by``, window) partial summary, mergeable with :func:`merge_partials`."""
-    return assign_windows(events, length_ms, slide_ms, time_col).groupBy(*by, "window_start").agg(
+    """Per (``by``, window) partial summary, mergeable with :func:`merge_partials`.
+
+    Hopping windows share panes: events are combined once for each stretch of time that lies
+    whole in every window it touches, and only these few rows are copied into the windows.
+    """
+    pane = math.gcd(int(length_ms), int(slide_ms or length_ms))
+    panes = assign_windows(events, pane, time_col=time_col, start_col="window_start").groupBy(*by, "window_start").agg(
         F.sum(F.col(value_col).cast("bigint")).alias("sumOfOperations"),
         F.min(time_col).alias("beginningTimestamp"),
         F.max(time_col).alias("endTimestamp"),
     )
+    if int(slide_ms or length_ms) == int(length_ms):
+        return panes
+    copied = assign_windows(panes.withColumnRenamed("window_start", "_pane"), length_ms, slide_ms, time_col="_pane")
+    return merge_partials(copied, by)
 
 
 def merge_partials(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:

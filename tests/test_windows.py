@@ -203,3 +203,23 @@ def test_threshold_sweep_and_json_lines(spark, edge_dir):
     assert sweep == {10: 5, 100: 0, 1000: 0, 10000: 0, 100000: 0}
     lines = [r.json for r in alerts.alert_json_lines(spark, edge_dir).collect()]
     assert f'{{"sumOfOperations":11,"beginningTimestamp":{T0},"endTimestamp":{T0 + 4999}}}' in lines
+
+
+@pytest.mark.parametrize(("length", "slide"), [(10, 5), (10, 4), (7, 3), (4, 10), (5, 10), (6, 6)])
+def test_hopping_windows_match_a_plain_count(spark, length, slide):
+    draw = random.Random(length * slide)
+    events = [(draw.randint(1, 2**40), draw.randint(-60, 60)) for _ in range(80)]
+    table = spark.createDataFrame(events, "operation long, event_ms long")
+    expected = Counter()
+    for start in range(-80, 81):
+        inside = [(v, t) for v, t in events if start % slide == 0 and start <= t < start + length]
+        if inside:
+            expected[start, sum(v for v, _ in inside), min(t for _, t in inside), max(t for _, t in inside)] += 1
+    assert Counter(map(tuple, fixed_summary(table, length, slide).collect())) == expected
+
+
+def test_hopping_windows_copy_panes_not_events(spark):
+    events = spark.range(1000).selectExpr("id as operation", "id as event_ms")
+    plan = fixed_summary(events, 100, 25)._jdf.queryExecution().executedPlan().toString()
+    # The lower a step stands in the plan, the earlier it runs.
+    assert plan.index("Generate explode") < plan.index("partial_sum(operation")
