@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from eventide.llm.text import Texts, lower_ascii, mix, split_words, text_slices, word_hashes
 
-#: Labelled texts used for training, on average at most; chosen by a hash of the text.
+#: Labelled texts used for training, and their bytes, on average at most.  Texts are chosen
+#: by their hash, whatever their length.
 SAMPLE_TEXTS = 6000
-#: Training leaves out texts with more lines; scoring takes every text.
-TRAINING_LINES = 400
+SAMPLE_BYTES = 16_000_000
+#: A longer text counts as several chains in training, so that all of them take few steps.
+CHAIN_LINES = 400
 _SCALE = 1 << 20
 
 _KINDS = 9
@@ -120,6 +122,13 @@ def marginals(scores: np.ndarray, links: np.ndarray, owner: np.ndarray) -> tuple
     return 1 / (1 + np.exp(np.clip(total[:, 0] - total[:, 1], -700, 700))), pairs
 
 
+def chains(owner: np.ndarray) -> np.ndarray:
+    """Number of the chain that each line belongs to: its text, or a stretch of a long one."""
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    place = np.arange(len(owner)) - np.repeat(starts, np.diff(starts, append=len(owner)))
+    return np.cumsum(place % CHAIN_LINES == 0) - 1
+
+
 def fit(features: np.ndarray, owner: np.ndarray, good: np.ndarray, rounds: int = 250, decay: float = 1e-3) -> QualityModel:
     """Maximise the likelihood of the lines' labels.  ``good``: label per line."""
     centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-6
@@ -142,18 +151,16 @@ def fit(features: np.ndarray, owner: np.ndarray, good: np.ndarray, rounds: int =
 def train(labelled: DataFrame, text: str = "text", label: str = "quality", sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
     """Fit the chain to texts labelled 1 (good) or 0 (bad).
 
-    ``sample_texts`` bounds the texts that reach the driver.  Rows without a
+    ``sample_texts`` and ``SAMPLE_BYTES`` bound the texts that reach the driver.  Rows without a
     text or label are left out; without any row, every text scores 0.5.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    n, mean = known.agg(F.count("*"), F.avg("label")).first()
+    n, mean, size = known.agg(F.count("*"), F.avg("label"), F.sum(F.octet_length("text").cast("long"))).first()
     none = QualityModel(np.zeros(1), np.ones(1), np.zeros(2), np.zeros((2, 2)), 0.5 if mean is None else float(mean))
     if not n:
         return none
-    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
-    share = min(_SCALE, sample_texts * _SCALE // n)
-    chosen = known.where((F.pmod(F.xxhash64("text"), F.lit(_SCALE)) < share) & (lines <= TRAINING_LINES))
-    sample = chosen.toArrow().combine_chunks()
+    share = min(_SCALE, sample_texts * _SCALE // n, SAMPLE_BYTES * _SCALE // max(size, 1))
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(_SCALE)) < share).toArrow().combine_chunks()
     parts, own, labels = [], [], []
     if sample.num_rows:
         column = sample["text"].combine_chunks()
@@ -166,7 +173,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", sampl
                 labels.append(label_of[owner + texts.first])
     if not parts:
         return none
-    model = fit(np.concatenate(parts), np.concatenate(own), np.concatenate(labels))
+    model = fit(np.concatenate(parts), chains(np.concatenate(own)), np.concatenate(labels))
     model.prior = none.prior
     return model
 
