@@ -1,11 +1,12 @@
 """Nearest neighbours by inner product, as products of vector blocks.
 
-Queries travel to the vectors in blocks of bounded size.  A task multiplies
-tiles of a query block and its own vectors in 8-bit integers.  Rounding a vector
+The vectors are cut into blocks of bounded size, and a copy of each query travels to
+every block.  A task holds one block at a time, streams the queries past it and
+multiplies tiles of both in 8-bit integers.  Rounding a vector
 moves an inner product by a bounded amount, so each pair gets a range that holds
 its exact product.  Pairs whose range ends below the best already found are
 dropped; the rest are computed again in double precision and pushed on a heap
-for each query.  The heaps of all tasks are merged at the end, so the result is
+for each query.  The heaps of all blocks are merged at the end, so the result is
 exact.
 
 Vectors that are null, zero, or hold null or non-finite components take no part,
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Queries sent out at once, on average, and the edges of a tile.
-QUERY_ROWS = 16_384
+from eventide.llm.vectors import runs_of
+from eventide.session import parallelism
+
+#: Components of all vectors of a block, on average at most, and the edges of a tile.
+BLOCK_COMPONENTS = 1 << 22
 _TILE_QUERIES, _TILE_ROWS = 512, 4096
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -109,31 +112,40 @@ class Heaps:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["query_id", "vec_id", "score"])
 
 
+def _search(k: int):
+    """Queries of a block, which come after its rows, with their nearest rows of it."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows, key = [], None, None
+        for batch in runs_of(batches, "length", "block", "asks"):
+            at = (batch["length"][0].as_py(), batch["block"][0].as_py())
+            if at != key:
+                held, rows, key = [], None, at
+            found = usable(batch["id"], batch["vector"], at[0])
+            if not batch["asks"][0].as_py():
+                held.append(found)
+            elif held:
+                rows = rows or rounded(*map(np.concatenate, zip(*held)))
+                heaps = Heaps(rounded(*found), k)
+                for a in range(0, len(rows.ids), _TILE_ROWS):
+                    heaps.add(rows.part(slice(a, a + _TILE_ROWS)))
+                yield heaps.found()
+
+    return search
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k``
     rows nearest to each row that ``is_query`` marks; all rows but itself are
-    candidates."""
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    queries = vectors.where(is_query).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).where("vector is not null")
-    lengths = {r["length"]: r["n"] for r in queries.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).collect() if r["length"]}
-
-    def one_pass(length: int, blocks: int, block: int) -> DataFrame:
-        own = queries.where((F.size("vector") == length) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)).toArrow()
-        ids, matrix = usable(own["id"].combine_chunks(), own["vector"].combine_chunks(), length)
-        shared = spark.sparkContext.broadcast(rounded(ids, matrix))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            heaps = Heaps(shared.value, k)
-            for batch in batches:
-                found = rounded(*usable(batch["id"], batch["vector"], length))
-                for a in range(0, len(found.ids), _TILE_ROWS):
-                    heaps.add(found.part(slice(a, a + _TILE_ROWS)))
-            yield heaps.found()
-
-        return rows.mapInArrow(search, _FOUND)
-
-    passes = [one_pass(length, n // QUERY_ROWS + 1, b) for length, n in lengths.items() for b in range(n // QUERY_ROWS + 1)]
-    found = reduce(DataFrame.union, passes) if passes else spark.createDataFrame([], _FOUND)
+    candidates.  Keys are integers; rows without one take no part."""
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.size(vector).alias("length"), is_query.alias("asks"))
+    rows = rows.where("id is not null and length > 0")
+    n, components = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("length").cast("long")), F.lit(0))).first()
+    blocks = max(components // BLOCK_COMPONENTS + 1, min(parallelism(vectors.sparkSession), n // _TILE_ROWS))
+
+    held = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("asks", F.lit(False))
+    asked = rows.where("asks").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    placed = held.unionByName(asked).repartition("length", "block").sortWithinPartitions("length", "block", "asks")
+    found = placed.mapInArrow(_search(k), _FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components, saved
-from eventide.llm.vectors import as_matrix, is_finite
+from eventide.llm.vectors import as_matrix, is_finite, runs_of
 from eventide.session import parallelism
 
 #: Fewest and most vectors of a block, on average, and the most pivots.
@@ -201,16 +201,6 @@ def _found(ids: np.ndarray, links: np.ndarray, others: np.ndarray) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(links, pa.int64()), pa.array(others, pa.int64())], ["id", "n", "other"])
 
 
-def _same_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut where the block or ``holds`` changes."""
-    for batch in batches:
-        marks = [batch[c].to_numpy(zero_copy_only=False) for c in ("cell", "block", "holds")]
-        changes = np.flatnonzero(np.any([m[1:] != m[:-1] for m in marks], axis=0)) + 1
-        for a, b in zip([0, *changes.tolist()], [*changes.tolist(), len(batch)]):
-            if b > a:
-                yield batch.slice(a, b - a)
-
-
 def _join(cells: Cells, width: int, cosine: float):
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, block, key = [], None, None
@@ -222,7 +212,7 @@ def _join(cells: Cells, width: int, cosine: float):
                 if not block.core:
                     yield from block.compare(block.ids, block.vectors, own=True)
 
-        for batch in _same_block(batches):
+        for batch in runs_of(batches, "cell", "block", "holds"):
             at = (batch["cell"][0].as_py(), batch["block"][0].as_py())
             if at != key:
                 yield from ready()

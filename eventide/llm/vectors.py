@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,3 +26,13 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width))
     out[np.arange(width) < lengths[:, None]] = values
     return out
+
+
+def runs_of(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut where one of the columns changes."""
+    for batch in batches:
+        marks = [batch[c].to_numpy(zero_copy_only=False) for c in columns]
+        changes = np.flatnonzero(np.any([m[1:] != m[:-1] for m in marks], axis=0)) + 1
+        for a, b in zip([0, *changes.tolist()], [*changes.tolist(), len(batch)]):
+            if b > a:
+                yield batch.slice(a, b - a)

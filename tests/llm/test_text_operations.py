@@ -156,6 +156,26 @@ def test_nearest_vectors_with_ties_and_unusable_ones(spark):
     assert got == want
 
 
+def test_nearest_vectors_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "BLOCK_COMPONENTS", 200)
+    r = np.random.default_rng(2)
+    rows = [(k, r.integers(-3, 4, 4 + k % 2).astype(float).tolist()) for k in range(1, 400)] + [(None, [1.0] * 4)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest(frame, F.col("vec_id") % 10 == 0, k=3).orderBy("query_id", "rank").collect()
+    good = {k: np.array(v) for k, v in rows[:-1] if any(v)}
+    want = []
+    for q in sorted(k for k in good if k % 10 == 0):
+        near = sorted((-float(good[q] @ good[k]), k) for k in good if k != q and len(good[k]) == len(good[q]))
+        want += [(q, rank, k, -s) for rank, (s, k) in enumerate(near[:3], 1)]
+    assert [tuple(x) for x in found] == want
+    assert nearest_vectors.nearest(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_long_texts_teach_quality_in_several_chains():
+    owner = np.repeat([0, 1, 4], [3, 2 * quality_lines.CHAIN_LINES + 1, 1])
+    assert np.bincount(quality_lines.chains(owner)).tolist() == [3, quality_lines.CHAIN_LINES, quality_lines.CHAIN_LINES, 1, 1]
+
+
 def test_licences_match_all_notices_compared(spark):
     texts = ["x\nLICENSED under the Apache license version 2.0", "Released under the MIT License.", "no licence here", None, "", "Licensed under CC BY-NC 4.0."]
     got = {(r.doc_id, r.line, r.license) for r in license_scan.find_notices(spark, _frame(spark, texts)).collect()}
