@@ -126,6 +126,37 @@ def test_language_model_counts_and_spelling(spark):
     assert len(rows) == len(texts)
 
 
+def test_letters_share_one_probability():
+    """In any context, the chances of all letters that could follow add up to one."""
+    r = np.random.default_rng(3)
+    code = context_mixing.LetterCode.of(r.integers(0, 10_000, 256))
+    evidence = r.integers(0, 1 << 16, context_mixing._PREDICTORS << context_mixing._SLOT_BITS).astype(np.uint16)
+    each = np.arange(256)
+    contexts = np.tile(r.integers(1, 1 << 60, (context_mixing._PREDICTORS, 1)).astype(np.uint64), 256)
+    bits = context_mixing.word_bits(code, evidence, context_mixing.new_mixer(), context_mixing.Spelled(each.astype(np.uint8), contexts, each, each))
+    assert np.isclose(np.exp2(-bits).sum(), 1, atol=1e-4)
+
+
+def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
+    # Made-up texts of two vocabularies: after a word of one, others of the same are likelier.
+    r = np.random.default_rng(4)
+    words = [[f"{start}{k}" for k in range(60)] for start in ("the", "der")]
+    texts = [" ".join(r.choice(words[k % 2], 80)) for k in range(400)]
+    found = context_mixing.score_texts(_frame(spark, texts).repartition(3), F.col("doc_id") % 5 != 0, mixer_share=2).where("doc_id % 5 = 0").collect()
+    assert len(found) == 80 and all(x.score > x.base_score for x in found)
+
+
+def test_language_model_of_repeated_rows_clashing_columns_and_nothing_to_learn(spark):
+    rows = [("a", "one two"), ("a", "one two"), (None, "one"), ("b", None), ("c", "")]
+    frame = spark.createDataFrame(rows, "doc_id string, text string").withColumn("row", F.lit(1)).withColumn("n", F.lit("x"))
+    got = context_mixing.score_texts(frame, F.lit(True)).collect()
+    count = {"one": 3, "two": 2, None: 5}
+    base = lambda text: sum(np.log10((count[w] + 1) / (10 + 3 + 1)) for w in [*(text or "").split(), None])
+    assert sorted((x.doc_id or "", round(x.base_score, 9)) for x in got) == sorted((k or "", round(base(t), 9)) for k, t in rows)
+    assert {x.n_known for x in context_mixing.score_texts(frame, F.lit(False)).collect()} == {0}
+    assert context_mixing.score_texts(frame.limit(0), F.lit(True)).count() == 0
+
+
 def test_main_text(spark):
     page = "<title>t</title><nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>one<br>two <b>three</b></article><footer>f</footer>"
     plain = "<p>Menu</p><p>{}</p><p>Imprint</p>"
