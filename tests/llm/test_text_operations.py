@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from eventide.llm import benchmark_leaks, context_mixing, jaccard_join, language_id, license_scan, main_text, nearest_vectors, piece_codec, quality_lines, repeated_passages
+from eventide.llm.membership import key_filter, may_hold
 from eventide.llm.queries import piece_model
 
 DOCS = "doc_id long, text string, id long, n string"
@@ -41,6 +42,13 @@ def test_pieces_equal_the_library_and_decode_back(spark):
         assert r.ids == model.encode(r.text or "") and r.back == model.decode(r.ids)
 
 
+def test_filters_stay_selective_with_many_keys(spark):
+    keys = spark.range(3_000_000).select(F.xxhash64("id").alias("key"))
+    found = key_filter(keys, "key")
+    inside, outside = (spark.range(a, a + 20_000).select(F.xxhash64("id").alias("key")).toArrow()["key"].to_numpy() for a in (0, 3_000_000))
+    assert may_hold(found, inside).all() and may_hold(found, outside).mean() < 0.03
+
+
 def test_components_equal_all_pairs(spark):
     texts = _texts()
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(_frame(spark, texts), size=3, percent=90).collect()}
