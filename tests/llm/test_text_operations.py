@@ -42,6 +42,18 @@ def test_pieces_equal_the_library_and_decode_back(spark):
         assert r.ids == model.encode(r.text or "") and r.back == model.decode(r.ids)
 
 
+def test_small_chunk_table_and_odd_ids_equal_the_library():
+    model = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    table, pieces = piece_codec.ChunkTable(model, places=3), piece_codec.PieceTexts(model)
+    texts = pa.array([*_texts(), " x  y ", "\x00\n🙂", "   "])
+    for _ in range(2):
+        assert piece_codec.encode_texts(table, texts, True).to_pylist() == [model.encode(t or "") for t in texts.to_pylist()]
+    # Made-up ids: unknown and control pieces, and bytes that form no character.
+    r = random.Random(2)
+    ids = [[r.choice([r.randrange(259), r.randrange(32_000), 35]) for _ in range(r.randrange(5))] for _ in range(2000)]
+    assert pieces.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [model.decode(i) for i in ids]
+
+
 def test_filters_stay_selective_with_many_keys(spark):
     keys = spark.range(3_000_000).select(F.xxhash64("id").alias("key"))
     found = key_filter(keys, "key")
