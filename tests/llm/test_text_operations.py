@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventide.llm import benchmark_leaks, context_mixing, jaccard_join, language_id, license_scan, main_text, nearest_vectors, piece_codec, quality_lines, repeated_passages
 from eventide.llm.membership import key_filter, may_hold
 from eventide.llm.queries import piece_model
+from eventide.session import shared_root
 
 DOCS = "doc_id long, text string, id long, n string"
 
@@ -82,6 +83,13 @@ def test_packed_sets_come_back():
         assert np.array_equal(jaccard_join._unpacked(packed), np.sort(grams & ((1 << 48) - 1)))
 
 
+def test_repeats_leave_only_their_runs_in_the_shared_folder(spark):
+    folder = f"{shared_root(spark).removeprefix('file:')}/eventide/saved"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    cut = repeated_passages.remove_repeats(_frame(spark, _texts()), length=30)
+    assert len(set(os.listdir(folder)) - before) == 1 and cut.where("n_removed > 0").count()
+
+
 def test_repeated_passages_equal_a_count_of_all_windows(spark):
     texts, length = _texts(), 40
     raw = [(t or "").encode() for t in texts]
