@@ -174,6 +174,13 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert len(found) == 80 and all(x.score > x.base_score for x in found)
 
 
+def test_all_training_texts_teach_the_mixer(spark, monkeypatch):
+    taught, train = [], context_mixing.train_mixer
+    monkeypatch.setattr(context_mixing, "train_mixer", lambda learned, model: taught.append(learned.count()) or train(learned, model))
+    context_mixing.score_texts(spark.range(50).selectExpr("id as doc_id", "concat('text ', id) as text"), F.col("doc_id") % 5 != 0)
+    assert taught == [40]
+
+
 def test_language_model_of_repeated_rows_clashing_columns_and_nothing_to_learn(spark):
     rows = [("a", "one two"), ("a", "one two"), (None, "one"), ("b", None), ("c", "")]
     frame = spark.createDataFrame(rows, "doc_id string, text string").withColumn("row", F.lit(1)).withColumn("n", F.lit("x"))
