@@ -71,6 +71,13 @@ def test_leaders_match_a_plain_count(spark, length, slot):
     assert got == leaders(events, length)
 
 
+def test_an_event_is_copied_only_for_the_slots_it_reaches(spark):
+    events = spark.range(1000).selectExpr("id % 7 as source_id", "1L as operation", "id * 65536 as event_ms")
+    windows = events.selectExpr("event_ms as endTimestamp")
+    plan = top_of_windows(windows, events, 5000)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate ") == 1
+
+
 def test_alerts_at_the_ends_of_time_name_their_source(spark, workdir):
     least, most = -(2**63), 2**63 - 1
     write_table(workdir, "op_events", op_rows([(11, least), (12, most), (5, most - 4999)], source=least) + op_rows([(20, most - 5000), (12, most)], source=most))
