@@ -64,8 +64,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its very text."""
-    encoded = docs.select("doc_id", "lang", "source", "text", piece_codec.encode_pieces(spark, "text", piece_model()).alias("ids"))
+    """Token ids of each document, and whether they decode to its very text.
+
+    The ids are kept in between: encoding and decoding at once would take two Python
+    workers a task, each with its own batches of texts."""
+    encoded = saved(docs.select("doc_id", "lang", "source", "text", piece_codec.encode_pieces(spark, "text", piece_model()).alias("ids")))
     exact = piece_codec.decode_pieces(spark, "ids", piece_model()) == F.col("text")
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("exact"))
 

@@ -52,3 +52,9 @@ def test_token_ids_are_those_of_the_library(spark):
     got = corpus_pipeline.encode_documents(spark, _documents(spark, [(k, t, "en") for k, t in enumerate(texts)]), "").orderBy("doc_id").collect()
     assert [r.ids for r in got] == [model.encode(t or "") for t in texts]
     assert [(r.n_tokens, r.exact) for r in got] == [(len(model.encode(t or "")), None if t is None else model.decode(model.encode(t)) == t) for t in texts]
+
+
+def test_encoding_and_decoding_do_not_share_a_task(spark):
+    found = corpus_pipeline.encode_documents(spark, _documents(spark, [(1, "some words", "en")]), "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.first().exact

@@ -100,6 +100,14 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark):
         assert got[k] == (bytes(b for p, b in enumerate(t) if p not in gone), len(gone), "x")
 
 
+def test_texts_are_cut_slice_by_slice():
+    texts = pa.array(["a" * 300_000, None, "b" * 300_000, "xyz"])
+    runs = pa.array([[{"first": 0, "last": 9}], None, None, [{"first": 1, "last": 1}]], pa.list_(pa.struct({"first": pa.int64(), "last": pa.int64()})))
+    found = [part.to_pylist() for part in repeated_passages.cut_slices(texts, runs, length=1)]
+    assert [[(len(r["kept"]), r["n_spans"]) for r in part] for part in found] == [[(299_990, 1), (0, 0)], [(300_000, 0), (2, 1)]]
+    assert found[1][1]["kept"] == b"xz"
+
+
 def test_leaks_are_found_in_another_order(spark):
     item = "the quick brown fox jumps over one lazy dog while ten small birds sing very loud songs"
     w = item.split()
