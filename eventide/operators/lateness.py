trailing_summary_stream: place each event in its arrival range once

Symptom: Every micro-batch went over its stored events twice to find the arrival range of each event: once for the greatest event time of every range, then again for the shuffle.
Evidence: In the event log of a run over 3.6 million events the first of these passes took 15.1 CPU seconds, almost as much as the pass that shuffles the events (16.8).
Fix: The rows are stored once they are shuffled by range, and the greatest event time of every range is read from there. Reports that don't store their rows work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 877 -> 674 s, shuffle 3.02 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 6.36 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3781 -> 2401 s, shuffle 16.37 -> 16.24 GB, spill 4.50 -> 3.40 GB, read 38.37 -> 38.26 GB, longest task 65 -> 13 s, peak JVM execution memory of a task 1174 -> 638 MB; with hot keys, at 1 GB of input CPU 858 -> 611 s, shuffle 3.02 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.38 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,16 +13,17 @@ one task.  It is computed as a parallel prefix scan instead:
 2. Every border is a range of its own between its neighbours.  Its rows all arrived
    together and need not see each other, so a key with a large share of the
    rows (which the sample surely holds) is dealt over many tasks.
-3. The greatest event time of each range, a table of bounded size, gives by a running
-   maximum what every range has before it.
-4. The rows are shuffled once, by range.  There a window ordered by arrival gives the
+3. The rows are shuffled once, by range.  There a window ordered by arrival gives the
    maximum of earlier rows, and a second one over the arrival key (same shuffle and
    sort) removes rows that arrived together with the current one.
+4. The greatest event time of each range, a table of bounded size, gives by a running
+   maximum what every range has before it.  A caller that stores the shuffled rows has
+   it read from them, so that no row's range is searched for twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -74,11 +75,14 @@ def with_prior_max(
     rows_per_range: int = 1_000_000,
     max_ranges: int = 20_000,
     min_ranges: int | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: greatest ``time_col`` among rows arriving strictly earlier.
 
     ``seed_ms`` is the maximum carried in from earlier input (a stream's
     previous micro-batches); it counts as arriving before every row here.
+    ``store`` persists the shuffled rows, for callers that read the result more than
+    once; they also release it.
     """
     n = events.count()
     if not n:
@@ -86,19 +90,23 @@ def with_prior_max(
     least = min_ranges or 4 * parallelism(events.sparkSession)
     cut = events.withColumn("_range", arrival_ranges(events, arrival, min(max(n // rows_per_range, least), max_ranges), n))
 
+    dealt = F.when(F.col("_range") % 2 == 1, F.monotonically_increasing_id() % _DEALT).otherwise(0)
+    in_range = Window.partitionBy("_range", "_dealt").orderBy(*arrival)
+    earlier = F.max(time_col).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
+    together = Window.partitionBy("_range", "_dealt", *arrival)
+    stepped = cut.withColumn("_dealt", dealt).withColumn("_earlier", F.coalesce(earlier, F.lit(_LONG_MIN)))
+    stepped = stepped.select(*events.columns, "_range", F.min("_earlier").over(together).alias("_earlier"))
+    if store:
+        cut = stepped = store(stepped)
+
     greatest = cut.groupBy("_range").agg(F.max(time_col).alias("m")).toArrow()
     places, seed = greatest["_range"].to_numpy(), _LONG_MIN if seed_ms is None else seed_ms
     before = np.full(int(places.max()) + 2, seed, dtype=np.int64)
     before[places + 1] = np.maximum(seed, greatest["m"].fill_null(_LONG_MIN).to_numpy())
     before = np.maximum.accumulate(before)
 
-    dealt = F.when(F.col("_range") % 2 == 1, F.monotonically_increasing_id() % _DEALT).otherwise(0)
-    in_range = Window.partitionBy("_range", "_dealt").orderBy(*arrival)
-    earlier = F.max(time_col).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
-    together = Window.partitionBy("_range", "_dealt", *arrival)
-    stepped = cut.withColumn("_dealt", dealt).withColumn("_earlier", F.coalesce(earlier, F.lit(_LONG_MIN)))
-    known = F.greatest(F.min("_earlier").over(together), F.get(F.lit(before), F.col("_range")))
-    return stepped.withColumn(out_col, F.nullif(known, F.lit(_LONG_MIN))).select(*events.columns, out_col)
+    known = F.greatest("_earlier", F.get(F.lit(before), F.col("_range")))
+    return stepped.select(*events.columns, F.nullif(known, F.lit(_LONG_MIN)).alias(out_col))
 
 
 def mark_late(
@@ -107,10 +115,12 @@ def mark_late(
     time_col: str = "event_ms",
     arrival: Sequence[str] = ARRIVAL_ORDER,
     seed_ms: int | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``watermark_ms`` (``M - lag``, null with no earlier event) and
-    ``is_late`` (event time strictly below the watermark)."""
-    scanned = with_prior_max(events, time_col, arrival, seed_ms)
+    ``is_late`` (event time strictly below the watermark).  ``store`` as in
+    :func:`with_prior_max`."""
+    scanned = with_prior_max(events, time_col, arrival, seed_ms, store=store)
     watermark = F.col("prior_max_ms") - F.lit(lag_ms)
     return (
         scanned.withColumn("watermark_ms", watermark)

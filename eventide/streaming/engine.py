@@ -151,16 +151,21 @@ class ArrivalOrderStream:
         seen = Observation(f"input_{batch_id}")
         batch = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
         events = self.events_of(batch).select(*self.event_schema.fieldNames())
-        events = events.persist(StorageLevel.MEMORY_AND_DISK)  # scanned for slicing, then marked
-        if self.per_row_watermark:
-            marked = mark_late(events, self.lag_ms, self.time_col, seed_ms=seed)
-        else:
-            wm = F.lit(seed - self.lag_ms if seed is not None else None).cast("bigint")
-            marked = events.withColumn("watermark_ms", wm).withColumn(
-                "is_late", F.coalesce(F.col(self.time_col) < wm, F.lit(False))
-            )
-        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+        stored: list[DataFrame] = []
+
+        def store(rows: DataFrame) -> DataFrame:
+            stored.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+            return stored[-1]
+
         try:
+            events = store(events)  # scanned for slicing, then shuffled and stored in arrival ranges
+            if self.per_row_watermark:
+                marked = mark_late(events, self.lag_ms, self.time_col, seed_ms=seed, store=store)
+            else:
+                wm = F.lit(seed - self.lag_ms if seed is not None else None).cast("bigint")
+                marked = events.withColumn("watermark_ms", wm).withColumn(
+                    "is_late", F.coalesce(F.col(self.time_col) < wm, F.lit(False))
+                )
             # The batch's event statistics are observed while the late rows are
             # written: one pass over the cached rows serves both.
             observed = Observation(f"events_{batch_id}")
@@ -183,8 +188,8 @@ class ArrivalOrderStream:
             )
             self._write(state, "state", version, attempt)
         finally:
-            marked.unpersist()
-            events.unpersist()
+            for rows in reversed(stored):
+                rows.unpersist()
         counts = {
             "input_rows": seen.get.get("rows", 0),
             "events": stats["events"],

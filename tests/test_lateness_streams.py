@@ -76,6 +76,22 @@ def test_rows_arriving_together_do_not_see_each_other(spark):
     assert marked[3] == (T0 + 9000, True)
 
 
+def test_stored_rows_are_all_that_the_late_mark_reads(spark):
+    # Copies that arrive together, one arrival time for many rows, and a missing operation.
+    rows = [(k // 2, 1, 7, None if k == 5 else k, T0 + k * 7919 % 20_000, ts(T0 + (0 if k % 3 else k))) for k in range(200)]
+    df = spark.createDataFrame(rows + rows[:20], EVENT_SCHEMA)
+    stored = []
+
+    def store(ranged):
+        stored.append(spark.createDataFrame(ranged.collect(), ranged.schema))
+        return stored[-1]
+
+    marked = mark_late(df, 1000, seed_ms=T0 + 3000, store=store)
+    assert Counter(map(tuple, marked.collect())) == Counter(map(tuple, mark_late(df, 1000, seed_ms=T0 + 3000).collect()))
+    assert [d.count() for d in stored] == [220]
+    assert "Window" not in marked._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _stream(spark, root, step):
     return ArrivalOrderStream(spark, root, step, EVENT_SCHEMA, lag_ms=1000)
 
