rolling_sum_alerts_by_source_stream: find arrival ranges with compiled columns

Symptom: Looking up the arrival range of each event cost more than reading the events, and the last ranges could all end up in one.
Evidence: The binary search was a higher-order function, which Spark interprets row by row: 14.7 CPU seconds for 3.5 million events. Steps past the last border compared as if they had passed it, so with 47 borders a third of the rows shared one range, and with it one task.
Fix: The search is one ordinary column for each halving, which Spark compiles, and a step past the last border passes nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1013 -> 594 s, shuffle 2.37 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 8.88 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4287 -> 2434 s, shuffle 14.46 -> 13.79 GB, spill 2.13 -> 1.11 GB, read 53.56 -> 53.46 GB, longest task 71 -> 11 s, peak JVM execution memory of a task 1476 -> 470 MB; with hot keys, at 1 GB of input CPU 1003 -> 647 s, shuffle 2.35 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 8.90 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -38,32 +38,36 @@ _SAMPLE = 32
 _DEALT = 64
 
 
-def _passed(borders: np.ndarray, key: Column) -> Column:
-    """How many of the sorted ``borders`` (pairs) lie at or below ``key``: a binary search."""
-    first, second = (F.lit(np.ascontiguousarray(borders[:, k])) for k in range(2))
-
-    def step(at: Column, size: Column) -> Column:
-        place = at + size - 1
-        own = F.struct(F.get(first, place), F.get(second, place))
-        return F.when(own <= key, at + size).otherwise(at)
-
-    sizes = [1 << k for k in reversed(range(len(borders).bit_length()))]
-    return F.aggregate(F.lit(sizes), F.lit(0), step)
+def _passed(rows: DataFrame, borders: np.ndarray, key: Sequence[Column]) -> DataFrame:
+    """Add ``_passed``: how many of the sorted ``borders`` (pairs) lie at or below ``key``.
 
-
-def arrival_ranges(events: DataFrame, arrival: Sequence[str], ranges: int, n: int) -> Column:
-    """The range of each row, ascending in arrival order.  Odd ones hold one arrival key."""
-    key = F.struct(F.unix_micros(arrival[0]), F.col(arrival[1]).cast("long"))
+    A binary search with one column for each halving.  Spark compiles these; it would
+    interpret a higher-order function, at about ten times the cost."""
+    first, second = (F.lit(np.ascontiguousarray(borders[:, k])) for k in range(2))
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.lit(0))
+    for size in (1 << k for k in reversed(range(len(borders).bit_length()))):
+        place = passed + size - 1  # past the last border it gives null, which passes nothing
+        below = (F.get(first, place) < key[0]) | ((F.get(first, place) == key[0]) & (F.get(second, place) <= key[1]))
+        rows = rows.withColumn("_passed", F.when(below, passed + size).otherwise(passed))
+    return rows
+
+
+def with_arrival_range(events: DataFrame, arrival: Sequence[str], ranges: int, n: int) -> DataFrame:
+    """Add ``_range``, ascending in arrival order.  Odd ranges hold one arrival key."""
+    key = [F.unix_micros(arrival[0]), F.col(arrival[1]).cast("long")]
     share = min(1.0, ranges * _SAMPLE / n)
-    sample = events.select(key.alias("key")).sample(fraction=share, seed=7).select("key.*").toArrow()
+    sample = events.select(key[0].alias("first"), key[1].alias("second")).sample(fraction=share, seed=7).toArrow()
     if not sample.num_rows:
-        return F.lit(0)
+        return events.withColumn("_range", F.lit(0))
     keys = np.column_stack([c.to_numpy() for c in sample.columns])
     keys = keys[np.lexsort(keys.T[::-1])]
     found = np.unique(keys[:: max(1, len(keys) // ranges)], axis=0)
-    passed = _passed(found, key)
-    own = F.struct(*[F.get(F.lit(np.ascontiguousarray(found[:, k])), passed - 1) for k in range(2)])
-    return F.when(own == key, 2 * passed - 1).otherwise(2 * passed)
+    last = F.col("_passed") - 1
+    first, second = (F.get(F.lit(np.ascontiguousarray(found[:, k])), last) for k in range(2))
+    on_border = (first == key[0]) & (second == key[1])
+    placed = _passed(events, found, key).withColumn("_range", F.when(on_border, 2 * last + 1).otherwise(2 * last + 2))
+    return placed.drop("_passed")
 
 
 def with_prior_max(
@@ -88,7 +92,7 @@ def with_prior_max(
     if not n:
         return events.withColumn(out_col, F.lit(seed_ms).cast("bigint"))
     least = min_ranges or 4 * parallelism(events.sparkSession)
-    cut = events.withColumn("_range", arrival_ranges(events, arrival, min(max(n // rows_per_range, least), max_ranges), n))
+    cut = with_arrival_range(events, arrival, min(max(n // rows_per_range, least), max_ranges), n)
 
     dealt = F.when(F.col("_range") % 2 == 1, F.monotonically_increasing_id() % _DEALT).otherwise(0)
     in_range = Window.partitionBy("_range", "_dealt").orderBy(*arrival)

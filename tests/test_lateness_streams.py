@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import T0, op_rows, ts, write_table
-from eventide.operators.lateness import mark_late
+from eventide.operators.lateness import mark_late, with_arrival_range
 from eventide.plans import lateness
 from eventide.sources.tables import stream_table
 from eventide.streaming.engine import ArrivalOrderStream
@@ -92,6 +92,17 @@ def test_stored_rows_are_all_that_the_late_mark_reads(spark):
     assert "Window" not in marked._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("ranges", [1, 31, 33, 47])
+def test_arrival_ranges_are_even_and_in_order(spark, ranges):
+    rows = spark.range(9400).select(F.timestamp_micros(F.floor(F.col("id") / 2)).alias("received_at"), F.col("id").alias("event_id"))
+    ranged = with_arrival_range(rows, ("received_at", "event_id"), ranges, 9400)
+    found = ranged.groupBy("_range").agg(F.count("*").alias("n"), F.min("event_id").alias("a"), F.max("event_id").alias("b")).orderBy("_range").collect()
+    assert max(r.n for r in found) < 3 * 9400 / ranges
+    assert all(r.n == 1 for r in found if r["_range"] % 2) and len([r for r in found if r["_range"] % 2]) >= ranges
+    assert all(x.b < y.a for x, y in zip(found, found[1:]))
+    assert "aggregate(" not in ranged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _stream(spark, root, step):
     return ArrivalOrderStream(spark, root, step, EVENT_SCHEMA, lag_ms=1000)
 
