live_alert_service: carry one column less through the window shuffle

Symptom: Every row that is shuffled for the trailing windows carried its own time bucket besides the one it is sorted into.
Evidence: The column was only read once, after both windows, to drop copies; the position in the bucket tells the same, as it is below 0 for copies.
Fix: Copies are dropped by that position, and the column ends before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 924 -> 633 s, shuffle 1.94 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 8.38 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 5712 -> 2340 s, shuffle 10.56 -> 10.48 GB, spill 4.95 -> 3.14 GB, read 50.85 -> 50.75 GB, longest task 63 -> 12 s, peak JVM execution memory of a task 1174 -> 638 MB; with hot keys, at 1 GB of input CPU 875 -> 569 s, shuffle 1.94 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 8.40 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -73,8 +73,9 @@ def trailing_totals(
     own = floor_div(t, bucket)
     reach = own + floor_div(F.pmod(t, F.lit(bucket)) + F.lit(length - 1), bucket)
     copied = per_ms.withColumn("_own", own).withColumn("_bucket", F.explode(F.sequence(own, reach)))
-    # Time from the bucket's start: a small number even at the ends of BIGINT.
-    copied = copied.withColumn("_at", F.pmod(t, F.lit(bucket)) - (F.col("_bucket") - F.col("_own")) * bucket)
+    # Time from the bucket's start: a small number even at the ends of BIGINT, below 0 for copies.
+    at = F.pmod(t, F.lit(bucket)) - (F.col("_bucket") - F.col("_own")) * bucket
+    copied = copied.withColumn("_at", at).drop("_own")
 
     ordered = Window.partitionBy(*by, "_bucket").orderBy("_at")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -91,7 +92,7 @@ def trailing_totals(
         "*",
         F.last("_running").over(expired).alias("_expired_total"),
         F.last("_next").over(expired).alias("_first_kept"),
-    ).where(F.col("_bucket") == F.col("_own"))
+    ).where(F.col("_at") >= 0)
     return framed.select(
         *[c for c in per_ms.columns],
         (F.col("_running") - F.coalesce(F.col("_expired_total"), F.lit(0))).alias("sumOfOperations"),

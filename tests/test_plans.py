@@ -31,6 +31,14 @@ def test_trailing_window_combines_before_shuffling(spark, data_dir):
     assert len(re.findall(r"Exchange hashpartitioning\(source_id#\d+L, _bucket", plan)) == 1
 
 
+def test_trailing_window_shuffles_only_what_its_frames_read(spark, data_dir):
+    summaries = trailing_event_summaries(_events(spark, data_dir), 5000, by=("source_id",), threshold=10)
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = summaries._jdf.queryExecution().explainString(formatted)
+    [shuffled] = re.findall(r"Exchange\nInput \[\d+\]: \[(.*_bucket.*)\]", plan)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"source_id", "event_ms", "total", "events", "_bucket", "_at"}
+
+
 def test_fixed_windows_are_partial_aggregates(spark, data_dir):
     plan = _plan(fixed_summary(_events(spark, data_dir), 3_600_000, 900_000, by=("source_id",)))
     assert "partial_sum" in plan and "partial_min" in plan and "partial_max" in plan
