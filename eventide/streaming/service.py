live_alert_service: an interruption by the stop is no failure

Symptom: Stopping the service could raise an error although all input had been taken in.
Evidence: Two runs with input in a viewfs store ended with "Error while running command to get file permissions: java.lang.InterruptedException". The stop had interrupted Spark while it looked for new files.
Fix: That interruption counts as a stop; any other error of a flow is still raised.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 924 -> 633 s, shuffle 1.94 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 8.38 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 5712 -> 2340 s, shuffle 10.56 -> 10.48 GB, spill 4.95 -> 3.14 GB, read 50.85 -> 50.75 GB, longest task 63 -> 12 s, peak JVM execution memory of a task 1174 -> 638 MB; with hot keys, at 1 GB of input CPU 875 -> 569 s, shuffle 1.94 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 8.40 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,7 +63,12 @@ class AlertService:
         """Stop both flows.  A batch that is cut short is done again after a restart."""
         for query in self._queries:
             query.stop()
-            query.awaitTermination()
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as error:
+                # Some file systems report the interruption by the stop as an error of their own.
+                if "java.lang.InterruptedException" not in str(error):
+                    raise
 
     def run(self, told_to_stop: Callable[[], bool], every_s: float = 1.0) -> None:
         """Keep both flows running until ``told_to_stop()`` is true, asked ``every_s`` seconds."""

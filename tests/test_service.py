@@ -6,10 +6,12 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from conftest import T0, op_rows, write_table
 from eventide.plans import alerts
 from eventide.schemas import SUMMARY
 from eventide.streaming.service import AlertService, live_alert_service
+from pyspark.errors import StreamingQueryException
 
 
 def _ints(first: int, n: int) -> list[dict]:
@@ -85,3 +87,22 @@ def test_a_failing_flow_stops_the_service(spark, workdir):
     else:
         raise AssertionError("the service went on with one flow")
     assert not any(q.isActive for q in service._queries) and time.time() - started < 120
+
+
+def test_only_the_interruption_by_a_stop_is_no_failure():
+    class Flow:
+        def __init__(self, message: str):
+            self.message = message
+
+        def stop(self) -> None:
+            pass
+
+        def awaitTermination(self) -> None:
+            raise StreamingQueryException(self.message)
+
+    service = AlertService(None, "", "")
+    service._queries = [Flow("file permissions : java.io.InterruptedIOException: java.lang.InterruptedException")]
+    service.stop()
+    service._queries = [Flow("java.io.IOException: no space left")]
+    with pytest.raises(StreamingQueryException):
+        service.stop()
